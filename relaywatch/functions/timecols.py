@@ -45,3 +45,21 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def utc_midnight(day: Column) -> Column:
     """Instant of 00:00 UTC on ``day`` (a date)."""
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
+
+
+def utc_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, plus ``.`` and the microseconds without
+    trailing zeros when the fraction is not zero."""
+    us = F.unix_micros(ts)
+    day = F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int")).cast("string")
+    secs = F.pmod(F.floor(us / F.lit(MICROS_PER_SECOND)), F.lit(86_400))
+    hh = F.lpad((secs / 3600).cast("int").cast("string"), 2, "0")
+    mm = F.lpad(F.pmod((secs / 60).cast("int"), F.lit(60)).cast("string"), 2, "0")
+    ss = F.lpad(F.pmod(secs, F.lit(60)).cast("string"), 2, "0")
+    frac = F.pmod(us, F.lit(MICROS_PER_SECOND))
+    frac_text = F.when(
+        frac != 0, F.concat(F.lit("."), F.regexp_replace(F.lpad(frac.cast("string"), 6, "0"), "0+$", ""))
+    ).otherwise(F.lit(""))
+    return F.when(
+        ts.isNotNull(), F.concat(day, F.lit(" "), hh, F.lit(":"), mm, F.lit(":"), ss, frac_text)
+    )
