@@ -8,6 +8,8 @@ All of these stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +65,9 @@ def utc_text(ts: Column) -> Column:
     return F.when(
         ts.isNotNull(), F.concat(day, F.lit(" "), hh, F.lit(":"), mm, F.lit(":"), ss, frac_text)
     )
+
+
+def utc_micros(text: str) -> int:
+    """Epoch microseconds of a ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text read as UTC."""
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return int(moment.timestamp()) * 1_000_000 + moment.microsecond

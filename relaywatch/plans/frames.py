@@ -13,8 +13,6 @@ Two ways in:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from relaywatch.functions.timecols import (
     seconds_between,
     utc_date,
     utc_hour_start,
+    utc_micros,
 )
 from relaywatch.operators.broadcast import bounded_broadcast
 from relaywatch.sources.tables import load, load_unique
@@ -30,11 +29,6 @@ from relaywatch.sources.tables import load, load_unique
 DIRECTIONS = ["up", "down", "ping", "pong"]
 
 
-def _utc_micros(text: str) -> int:
-    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
-    return int(moment.timestamp()) * 1_000_000 + moment.microsecond
-
-
 def unique_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_unique(spark, data_dir, "tunnel_frames")
 
@@ -284,7 +278,7 @@ def hourly_calendar(
     The calendar comes from ``spark.range``; its size is set by the window,
     not the data.  Frames are aggregated per hour before the outer join.
     """
-    lo, hi = (_utc_micros(first_hour), _utc_micros(last_hour))
+    lo, hi = (utc_micros(first_hour), utc_micros(last_hour))
     hours = spark.range(lo, hi + 1, MICROS_PER_HOUR).select(F.timestamp_micros("id").alias("hour"))
     frames = load(spark, data_dir, "tunnel_frames").select("ts", "n_bytes")
     per_hour = frames.groupBy(utc_hour_start(F.col("ts")).alias("hour")).agg(
