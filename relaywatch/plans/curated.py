@@ -299,6 +299,8 @@ def session_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- frame merge
 
+MERGED_FRAMES_DUCKDB_SQL = "SELECT DISTINCT * FROM tunnel_frames"
+
 FRAME_TABLE_SCHEMA = (
     "conn_id bigint, seq bigint, ts timestamp, n_bytes int, cluster_id string, "
     "arrived_at timestamp, direction string, day date"
