@@ -4,11 +4,12 @@ table format.
 Layout under ``folder``::
 
     data/version=<n>/...     the full table as of version n (Parquet)
-    commits/version=<n>/...  one row: n and the row count written
+    commits/version=<n>/...  one row: n, written once the data is complete
 
 A new version is written completely, then its commit row.  Readers take the
-newest version whose commit row exists and whose row count matches, so a
-load stopped midway is invisible and a restart simply rewrites that version.
+newest committed version, so a load stopped midway is invisible, and the
+next load rewrites that uncommitted version number from scratch.  A
+committed version is never written again.
 Each version is a full copy: this suits small curated tables (profiles,
 admitted sessions); old versions are left for the owner of the folder to
 expire.
@@ -21,30 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("n_rows", T.LongType())]
-)
+COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
-def _committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+def _latest_commit(spark: SparkSession, folder: str) -> int:
     try:
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/commits").collect()
+        row = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/commits").agg(F.max("version")).first()
     except AnalysisException:
-        return []
-    return sorted((r.version, r.n_rows) for r in rows if r.version is not None)
+        return 0
+    return int(row[0]) if row and row[0] is not None else 0
 
 
 def current_version(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[int, DataFrame | None]:
-    """``(version, rows)`` of the newest complete version; ``(0, None)`` when none."""
-    for version, n_rows in reversed(_committed_versions(spark, folder)):
-        path = f"{folder}/data/version={version}"
-        try:
-            df = spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            continue
-        if df.count() == n_rows:
-            return version, df
-    return 0, None
+    """``(version, rows)`` of the newest committed version; ``(0, None)`` when none."""
+    version = _latest_commit(spark, folder)
+    if version == 0:
+        return 0, None
+    return version, spark.read.schema(schema).parquet(f"{folder}/data/version={version}")
 
 
 def read_current(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -57,12 +51,10 @@ def commit_version(spark: SparkSession, folder: str, version: int, rows: DataFra
     """Write ``rows`` as ``version`` (replacing any partial attempt), then commit it."""
     path = f"{folder}/data/version={version}"
     rows.write.mode("overwrite").parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    n = written.count()
-    spark.createDataFrame([(version, n)], COMMIT_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame([(version,)], COMMIT_SCHEMA).write.mode("overwrite").parquet(
         f"{folder}/commits/version={version}"
     )
-    return written
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def upsert_by_key(

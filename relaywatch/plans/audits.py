@@ -139,16 +139,25 @@ def known_tokens(spark: SparkSession, data_dir: str, min_length: int = MIN_TOKEN
 def token_leaks(spark: SparkSession, data_dir: str, min_length: int = MIN_TOKEN_LENGTH) -> DataFrame:
     """Statements whose text contains a known token, reported by the token's SHA-256.
 
-    Substring search without a statements x tokens product: every text is cut
-    into its ``min_length``-character grams (position and gram only), the
-    grams are equi-joined to each token's first ``min_length`` characters,
-    and only those candidate positions are checked against the full token.
+    Substring search without a statements x tokens product.  With
+    ``g = min_length // 2``, texts are cut into g-character grams at every
+    g-th position only, and each token contributes its g grams starting at
+    offsets 0 .. g-1.  Any occurrence of a token (at least ``2g`` long) fully
+    covers exactly one aligned text gram, so an equi-join on the gram finds
+    every candidate start, which is then checked against the whole token.
+    The text side shrinks g-fold compared with a gram at every position.
     """
-    k = min_length
-    tokens = known_tokens(spark, data_dir, k).select(
-        "token", F.substr("token", F.lit(1), F.lit(k)).alias("gram")
-    )
-    stmts = load_unique(spark, data_dir, "statements").where(F.length("sql_text") >= k).select(
+    g = min_length // 2
+    tokens = known_tokens(spark, data_dir, min_length).select(
+        "token",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(g - 1)),
+                lambda o: F.struct(o.alias("offset"), F.substr("token", o + 1, F.lit(g)).alias("gram")),
+            )
+        ).alias("t"),
+    ).select("token", "t.offset", "t.gram")
+    stmts = load_unique(spark, data_dir, "statements").where(F.length("sql_text") >= min_length).select(
         "stmt_id", "request_id", "sql_text"
     )
     text = F.col("sql_text")
@@ -156,14 +165,19 @@ def token_leaks(spark: SparkSession, data_dir: str, min_length: int = MIN_TOKEN_
         "stmt_id",
         F.explode(
             F.transform(
-                F.sequence(F.lit(1), F.length(text) - (k - 1)),
-                lambda i: F.struct(i.alias("pos"), F.substr(text, i, F.lit(k)).alias("gram")),
+                F.sequence(F.lit(1), F.length(text) - (g - 1), F.lit(g)),
+                lambda p: F.struct(p.alias("pos"), F.substr(text, p, F.lit(g)).alias("gram")),
             )
-        ).alias("g"),
-    ).select("stmt_id", "g.pos", "g.gram")
-    candidates = grams.join(tokens, "gram").select("stmt_id", "pos", "token")
+        ).alias("x"),
+    ).select("stmt_id", "x.pos", "x.gram")
+    candidates = (
+        grams.join(tokens, "gram")
+        .select("stmt_id", (F.col("pos") - F.col("offset")).alias("start"), "token")
+        .where(F.col("start") >= 1)
+        .distinct()
+    )
     verified = candidates.join(stmts, "stmt_id").where(
-        F.substr(text, F.col("pos"), F.length("token")) == F.col("token")
+        F.substr(text, F.col("start"), F.length("token")) == F.col("token")
     )
     return verified.select("stmt_id", F.sha2("token", 256).alias("token_sha256"), "request_id").distinct()
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relaywatch.functions.timecols import MICROS_PER_DAY, utc_date, utc_micros
+from relaywatch.functions.timecols import utc_date
 from relaywatch.operators import versioned
 from relaywatch.operators.profiles import classify_lines, parse_sections, split_lines
 from relaywatch.plans.credentials import PARSE_SECTIONS_DUCKDB_CTE, RESOLVE_SETTINGS_DUCKDB_CTE, resolve
@@ -120,52 +120,62 @@ PROFILE_STORE_SCHEMA = T.StructType(
         T.StructField("modified_at", T.TimestampType()),
     ]
 )
-HEAD_SCHEMA = T.StructType(
-    [
-        T.StructField("owner_id", T.LongType()),
-        T.StructField("doc_id", T.LongType()),
-        T.StructField("modified_at", T.TimestampType()),
-    ]
-)
+# Stored rows: profile entries, plus one head row per owner naming its current file.
+STORE_ROW_SCHEMA = T.StructType(list(PROFILE_STORE_SCHEMA.fields) + [T.StructField("is_head", T.BooleanType())])
 
 
 def upsert_profile_store(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
     """Load a batch of credential files into the profile store; returns the store.
 
-    Per owner the store remembers its current file (latest ``modified_at``,
-    ties to the larger ``doc_id``) in a head table.  A batch changes an
-    owner only if it brings a newer file; then all of that owner's entries
-    are replaced by the new file's rows (possibly none).  Entries and then
-    heads are committed as new versions; a stop before a commit leaves the
-    previous version in force, and a restart recomputes the same change, so
-    no owner is ever half replaced.
+    Per owner the store keeps a head row naming its current file (latest
+    ``modified_at``, ties to the larger ``doc_id``).  A batch changes an
+    owner only if it brings a newer file; then all of that owner's rows are
+    replaced by the new file's entries (possibly none) and a new head.  Each
+    load commits one new version of the whole store, so a load stopped
+    midway leaves the previous version in force and no owner half replaced.
     """
-    heads_dir, entries_dir = f"{store_dir}/heads", f"{store_dir}/entries"
     docs = unique_rows(batch, "credential_docs")
     newest = docs.groupBy("owner_id").agg(
         F.max_by(F.struct("doc_id", "modified_at"), F.struct("modified_at", "doc_id")).alias("h")
     ).select("owner_id", "h.doc_id", "h.modified_at")
-    _, heads = versioned.current_version(spark, heads_dir, HEAD_SCHEMA)
-    if heads is None:
+    version, current = versioned.current_version(spark, store_dir, STORE_ROW_SCHEMA)
+    if current is None:
         changed = newest
     else:
-        old = heads.select("owner_id", F.col("doc_id").alias("o_doc"), F.col("modified_at").alias("o_mod"))
+        heads = current.where(F.col("is_head")).select(
+            "owner_id", F.col("doc_id").alias("o_doc"), F.col("modified_at").alias("o_mod")
+        )
         changed = (
-            newest.join(old, "owner_id", "left")
+            newest.join(heads, "owner_id", "left")
             .where(
                 F.col("o_doc").isNull()
                 | (F.struct("modified_at", "doc_id") > F.struct(F.col("o_mod"), F.col("o_doc")))
             )
             .select("owner_id", "doc_id", "modified_at")
         )
-    changed = changed.checkpoint(eager=True)
-    rows = parse_sections(
+    entries = parse_sections(
         docs.join(changed.select("doc_id"), "doc_id", "left_semi").select("doc_id", "owner_id", "modified_at", "text"),
         keep=["owner_id", "modified_at"],
-    ).select(*PROFILE_STORE_SCHEMA.fieldNames())
-    entries = versioned.replace_groups(spark, entries_dir, "owner_id", changed, rows)
-    versioned.upsert_by_key(spark, heads_dir, changed, ["owner_id"])
-    return entries
+    ).select(*PROFILE_STORE_SCHEMA.fieldNames(), F.lit(False).alias("is_head"))
+    new_heads = changed.select(
+        "owner_id",
+        F.lit(None).cast("string").alias("section"),
+        F.lit(None).cast("string").alias("key"),
+        F.lit(None).cast("string").alias("value"),
+        "doc_id",
+        "modified_at",
+        F.lit(True).alias("is_head"),
+    )
+    fresh = entries.unionByName(new_heads)
+    kept = None if current is None else current.join(changed.select("owner_id"), "owner_id", "left_anti")
+    merged = fresh if kept is None else kept.unionByName(fresh)
+    stored = versioned.commit_version(spark, store_dir, version + 1, merged)
+    return stored.where(~F.col("is_head")).drop("is_head")
+
+
+def read_profile_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The committed profile store (entries only)."""
+    return versioned.read_current(spark, store_dir, STORE_ROW_SCHEMA).where(~F.col("is_head")).drop("is_head")
 
 
 PROFILE_STORE_DUCKDB_SQL = PARSE_SECTIONS_DUCKDB_CTE + """,
@@ -185,10 +195,9 @@ def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "credential_docs")
     month = F.date_trunc("month", F.timestamp_micros(F.unix_micros("modified_at")))
     months = [r[0] for r in docs.select(month.alias("m")).distinct().orderBy(F.col("m").desc()).collect()]
-    result = versioned.read_current(spark, f"{store}/entries", PROFILE_STORE_SCHEMA)
     for m in months:
-        result = upsert_profile_store(spark, store, docs.where(month == F.lit(m)))
-    return result.select(*PROFILE_STORE_SCHEMA.fieldNames())
+        upsert_profile_store(spark, store, docs.where(month == F.lit(m)))
+    return read_profile_store(spark, store).select(*PROFILE_STORE_SCHEMA.fieldNames())
 
 
 # ------------------------------------------------------------ admission
@@ -301,6 +310,10 @@ def session_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGED_FRAMES_DUCKDB_SQL = "SELECT DISTINCT * FROM tunnel_frames"
 
+FRAME_SCHEMA_WITH_ARRIVAL = T.StructType(
+    list(SCHEMAS["tunnel_frames"].fields) + [T.StructField("arrival_day", T.DateType())]
+)
+
 FRAME_TABLE_SCHEMA = (
     "conn_id bigint, seq bigint, ts timestamp, n_bytes int, cluster_id string, "
     "arrived_at timestamp, direction string, day date"
@@ -317,32 +330,34 @@ def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame) ->
     finds its rows present and appends nothing twice.
     """
     rows = batch.dropDuplicates(["conn_id", "seq"]).withColumn("day", utc_date(F.col("ts")))
-    days = [r[0] for r in rows.select("day").distinct().collect()]
-    if not days:
-        return
     try:
-        existing = (
-            spark.read.schema(FRAME_TABLE_SCHEMA)
-            .parquet(table_dir)
-            .where(F.col("day").isin(days))
-            .select("day", "conn_id", "seq")
-        )
-        fresh = rows.join(existing, ["day", "conn_id", "seq"], "left_anti")
+        table = spark.read.schema(FRAME_TABLE_SCHEMA).parquet(table_dir)
     except AnalysisException:
+        table = None
+    if table is None:
         fresh = rows
+    else:
+        # The semi join on day lets dynamic partition pruning skip every day
+        # folder the batch does not touch.
+        touched = rows.select("day").distinct()
+        existing = table.join(touched, "day", "left_semi").select("day", "conn_id", "seq")
+        fresh = rows.join(existing, ["day", "conn_id", "seq"], "left_anti")
     fresh.write.mode("append").partitionBy("day").parquet(table_dir)
 
 
 def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the frame log as daily arrival batches, in date order, into a merged table."""
-    table = run_dir(spark, "frame-table")
+    """Replay the frame log as daily arrival batches, in date order, into a merged table.
+
+    The log is first landed once, partitioned by UTC arrival day, as a
+    landing zone would hold it; each batch then reads only its own folder,
+    so a batch costs its size, not the log's.
+    """
+    base = run_dir(spark, "frame-merge")
+    landing, table = f"{base}/landing", f"{base}/table"
     frames = load(spark, data_dir, "tunnel_frames")
-    arrival_day = utc_date(F.col("arrived_at"))
-    days = [r[0] for r in frames.select(arrival_day.alias("d")).distinct().orderBy("d").collect()]
+    frames.withColumn("arrival_day", utc_date(F.col("arrived_at"))).write.partitionBy("arrival_day").parquet(landing)
+    landed = spark.read.schema(FRAME_SCHEMA_WITH_ARRIVAL).parquet(landing)
+    days = [r[0] for r in landed.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     for d in days:
-        lo = utc_micros(f"{d.isoformat()} 00:00:00")
-        window = (F.unix_micros("arrived_at") >= F.lit(lo)) & (
-            F.unix_micros("arrived_at") < F.lit(lo + MICROS_PER_DAY)
-        )
-        merge_frame_batch(spark, table, frames.where(window))
+        merge_frame_batch(spark, table, landed.where(F.col("arrival_day") == F.lit(d)).drop("arrival_day"))
     return spark.read.schema(FRAME_TABLE_SCHEMA).parquet(table).select(*SCHEMAS["tunnel_frames"].fieldNames())
