@@ -357,3 +357,58 @@ def cluster_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "day",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_requests", "n_statements", "n_errors", "bytes")],
     )
+
+
+# ---------------------------------------------------- deleted clusters
+
+DELETED_CLUSTER_USE_DUCKDB_SQL = """
+WITH c AS (SELECT cluster_id, deleted_at FROM clusters WHERE deleted_at IS NOT NULL),
+r AS (SELECT DISTINCT request_id, cluster_id, requested_at FROM session_requests),
+f AS (SELECT DISTINCT * FROM tunnel_frames),
+ra AS (SELECT c.cluster_id, count(*) AS n, min(r.requested_at) AS first_at
+       FROM c JOIN r ON r.cluster_id = c.cluster_id AND r.requested_at > c.deleted_at GROUP BY ALL),
+fa AS (SELECT c.cluster_id, count(*) AS n, sum(f.n_bytes) AS b
+       FROM c JOIN f ON f.cluster_id = c.cluster_id AND f.ts > c.deleted_at GROUP BY ALL)
+SELECT c.cluster_id, c.deleted_at, coalesce(ra.n, 0) AS n_requests_after,
+       ra.first_at AS first_request_after, coalesce(fa.n, 0) AS n_frames_after,
+       coalesce(fa.b, 0)::BIGINT AS bytes_after
+FROM c LEFT JOIN ra USING (cluster_id) LEFT JOIN fa USING (cluster_id)
+"""
+
+
+def deleted_cluster_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deleted cluster: requests and relayed frames that still named it afterwards.
+
+    The deleted clusters are a slice of the cluster dimension, broadcast
+    after a size check; requests and frames are filtered map-side against
+    their cluster's deletion time and aggregated with partial steps.
+    """
+    deleted = bounded_broadcast(
+        load(spark, data_dir, "clusters").where(F.col("deleted_at").isNotNull()).select("cluster_id", "deleted_at")
+    )
+    reqs = load_unique(spark, data_dir, "session_requests").select("cluster_id", "requested_at")
+    after_req = (
+        reqs.join(deleted, "cluster_id")
+        .where(F.col("requested_at") > F.col("deleted_at"))
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("n_requests_after"), F.min("requested_at").alias("first_request_after"))
+    )
+    frames = load_unique(spark, data_dir, "tunnel_frames").select("cluster_id", "ts", "n_bytes")
+    after_frame = (
+        frames.join(deleted, "cluster_id")
+        .where(F.col("ts") > F.col("deleted_at"))
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("n_frames_after"), F.sum("n_bytes").alias("bytes_after"))
+    )
+    return (
+        deleted.join(after_req, "cluster_id", "left")
+        .join(after_frame, "cluster_id", "left")
+        .select(
+            "cluster_id",
+            "deleted_at",
+            F.coalesce("n_requests_after", F.lit(0)).cast("long").alias("n_requests_after"),
+            "first_request_after",
+            F.coalesce("n_frames_after", F.lit(0)).cast("long").alias("n_frames_after"),
+            F.coalesce("bytes_after", F.lit(0)).cast("long").alias("bytes_after"),
+        )
+    )

@@ -361,3 +361,68 @@ def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for d in days:
         merge_frame_batch(spark, table, landed.where(F.col("arrival_day") == F.lit(d)).drop("arrival_day"))
     return spark.read.schema(FRAME_TABLE_SCHEMA).parquet(table).select(*SCHEMAS["tunnel_frames"].fieldNames())
+
+
+# ----------------------------------------------------------- plan drift
+
+TUNNEL_PLAN_DRIFT_DUCKDB_SQL = "WITH plan AS (" + ADMISSION_DUCKDB_SQL + """),
+t AS (SELECT conn_id, request_id, mode, listener, ping_interval,
+             CASE WHEN starts_with(listener, '/') THEN 'unix' ELSE 'tcp' END AS listener_kind FROM tunnels),
+j AS (SELECT t.*, p.status, p.mode AS plan_mode, p.listener AS plan_listener,
+             p.ping_interval AS plan_ping
+      FROM t JOIN plan p USING (request_id)),
+d AS (SELECT *, list_filter([
+        CASE WHEN status <> 'ok' THEN 'not_admitted' END,
+        CASE WHEN status = 'ok' AND mode <> plan_mode THEN 'mode' END,
+        CASE WHEN status = 'ok' AND listener_kind <> plan_listener THEN 'listener' END,
+        CASE WHEN status = 'ok' AND (coalesce(ping_interval, -1.0) > 0) <> (plan_ping > 0) THEN 'ping'
+             WHEN status = 'ok' AND plan_ping > 0 AND ping_interval <> plan_ping THEN 'ping' END],
+        lambda x: x IS NOT NULL) AS drift FROM j)
+SELECT conn_id, request_id, status, plan_mode, mode, plan_listener, listener_kind, plan_ping,
+       ping_interval, drift
+FROM d WHERE len(drift) > 0
+"""
+
+
+def tunnel_plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tunnels whose bridge does not follow their request's admitted connection plan.
+
+    Each tunnel is compared with the plan derived for its request: a tunnel
+    for a rejected request, a different bridge mode, a socket listener where
+    TCP was planned (or the reverse), or keep-alive pings that are on, off or
+    timed differently.  One row per drifting tunnel with the fields that
+    differ.
+    """
+    reqs = unique_rows(load(spark, data_dir, "session_requests"), "session_requests")
+    plan = connection_plan(resolve(reqs, unique_rows(load(spark, data_dir, "credential_docs"), "credential_docs")))
+    tunnels = load(spark, data_dir, "tunnels").select(
+        "conn_id",
+        "request_id",
+        "mode",
+        "listener",
+        "ping_interval",
+        F.when(F.col("listener").startswith("/"), "unix").otherwise("tcp").alias("listener_kind"),
+    )
+    p = plan.select(
+        "request_id",
+        "status",
+        F.col("mode").alias("plan_mode"),
+        F.col("listener").alias("plan_listener"),
+        F.col("ping_interval").alias("plan_ping"),
+    )
+    ok = F.col("status") == "ok"
+    ping_on = F.coalesce(F.col("ping_interval"), F.lit(-1.0)) > 0
+    plan_on = F.col("plan_ping") > 0
+    checks = F.array(
+        F.when(~ok, F.lit("not_admitted")),
+        F.when(ok & (F.col("mode") != F.col("plan_mode")), F.lit("mode")),
+        F.when(ok & (F.col("listener_kind") != F.col("plan_listener")), F.lit("listener")),
+        F.when(ok & (ping_on != plan_on), F.lit("ping")).when(
+            ok & plan_on & (F.col("ping_interval") != F.col("plan_ping")), F.lit("ping")
+        ),
+    )
+    joined = tunnels.join(p, "request_id").withColumn("drift", F.filter(checks, lambda x: x.isNotNull()))
+    return joined.where(F.size("drift") > 0).select(
+        "conn_id", "request_id", "status", "plan_mode", "mode", "plan_listener", "listener_kind",
+        "plan_ping", "ping_interval", "drift",
+    )

@@ -23,3 +23,13 @@ def test_matches_duckdb(spark, sf_dir, job, sql):
 def test_funnel_is_monotone(spark, sf_dir):
     for r in au.session_funnel(spark, sf_dir).collect():
         assert r.n_requested >= r.n_admitted >= r.n_connected >= r.n_active
+
+
+def test_deleted_cluster_use(spark, sf_dir):
+    assert_same(au.deleted_cluster_use(spark, sf_dir), sf_dir, au.DELETED_CLUSTER_USE_DUCKDB_SQL)
+
+
+def test_tunnel_plan_drift(spark, sf_dir):
+    from relaywatch.plans import curated as cu
+
+    assert_same(cu.tunnel_plan_drift(spark, sf_dir), sf_dir, cu.TUNNEL_PLAN_DRIFT_DUCKDB_SQL)
