@@ -119,13 +119,17 @@ FROM tunnels t LEFT JOIN f USING (conn_id) GROUP BY t.conn_id
 
 
 def tunnel_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tunnel checked against its own frames, cogrouped by connection."""
+    """Each tunnel checked against its own frames, cogrouped by connection.
+
+    The per-group function works on Arrow tables, which avoids a pandas
+    conversion for every one of the many small connection groups.
+    """
     tunnels = load(spark, data_dir, "tunnels").select("conn_id", "opened_at", "closed_at")
     frames = unique_frames(spark, data_dir).select("conn_id", "seq", "ts")
     return (
         tunnels.groupBy("conn_id")
         .cogroup(frames.groupBy("conn_id"))
-        .applyInPandas(udfs.check_tunnel_frames, TUNNEL_CHECK_SCHEMA)
+        .applyInArrow(udfs.check_tunnel_frames, TUNNEL_CHECK_SCHEMA)
     )
 
 
