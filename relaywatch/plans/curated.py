@@ -32,7 +32,7 @@ from relaywatch.plans.requests import (
     DEFAULT_SCHEME,
     JVM_PLUGIN_PORT,
 )
-from relaywatch.session import run_dir
+from relaywatch.session import run_dir, shared_dir
 from relaywatch.sources.tables import SCHEMAS, load, unique_rows
 
 # --------------------------------------------------------- credentials
@@ -265,6 +265,7 @@ def admit_sessions(
     admitted table is upserted by ``request_id`` (a re-run replaces rows, it
     never adds copies) and neither output holds a token or account.
     """
+    shared_dir(spark)  # the snapshot below is kept in the shared checkpoint folder
     reqs = unique_rows(requests, "session_requests")
     plan = connection_plan(resolve(reqs, unique_rows(docs, "credential_docs")), host, prefix)
     plan = plan.checkpoint(eager=True)
