@@ -40,7 +40,7 @@ CASES = [
     ("x=1\n", {(None, "x", "1")}),
     ("", set()),
     (None, set()),
-    ("[p] 　\n Token　= v \n", {("p", "Token", "v")}),
+    ("[p] \u3000\n Token\u3000= v\u00a0\n", {("p", "Token", "v")}),
     ("[a]\n[b]\nk=v\n[a]\n", {("a", None, None), ("b", "k", "v")}),
     ("[x]\r\r\nk=v\r\r\n", {("x", "k", "v")}),
     ("[]\n=v\n", {("", "", "v")}),
