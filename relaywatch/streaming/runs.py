@@ -2,12 +2,16 @@
 
 A run is a maximal set of a key's events in which each event comes at most
 ``gap`` after the previous one.  Events arrive in any order, so the state
-of a key is its list of open runs; every batch merges the new events into
-that list (a late event may extend a run or bridge two), emits the runs that
-changed and retracts runs that were merged away.  Runs that can no longer
-change (their end plus the gap is behind the watermark) leave the state,
-and an event-time timeout clears a key once all its runs are final, so the
-state stays bounded by the watermark horizon.
+keeps every key's open runs; each batch merges the new events into them (a
+late event may extend a run or bridge two), emits the runs that changed and
+retracts runs that were merged away.
+
+Keys are grouped into ``buckets`` hash buckets and one state function call
+handles a whole bucket with vectorized pandas, which amortizes the
+per-group cost of the Python state API over many keys.  Runs that can no
+longer change (their end plus the gap is behind the watermark) leave the
+state key by key, and an event-time timeout clears a bucket once all of its
+runs are final, so the state stays bounded by the watermark horizon.
 """
 
 from __future__ import annotations
@@ -20,82 +24,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+RUN_COLUMNS = ["key", "run_start", "run_end", "n", "m1", "m2"]
 STATE_SCHEMA = (
-    "starts array<bigint>, ends array<bigint>, counts array<bigint>, "
+    "keys array<bigint>, starts array<bigint>, ends array<bigint>, counts array<bigint>, "
     "m1 array<bigint>, m2 array<bigint>"
 )
 OUTPUT_SCHEMA = (
     "key bigint, run_start bigint, run_end bigint, n bigint, m1 bigint, m2 bigint, retract boolean"
 )
+DEFAULT_BUCKETS = 1024
 
 
-def merge_runs(starts, ends, counts, m1, m2, gap: int):
-    """Merge runs (sorted or not) whose distance is at most ``gap``."""
-    order = np.lexsort((ends, starts))
-    out = []
-    for i in order:
-        s, e, c, a, b = int(starts[i]), int(ends[i]), int(counts[i]), int(m1[i]), int(m2[i])
-        if out and s - out[-1][1] <= gap:
-            last = out[-1]
-            last[1] = max(last[1], e)
-            last[2] += c
-            last[3] += a
-            last[4] += b
-        else:
-            out.append([s, e, c, a, b])
-    return out
+def merge_runs(runs: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """Merge each key's runs whose distance is at most ``gap`` (vectorized)."""
+    if runs.empty:
+        return runs[RUN_COLUMNS]
+    r = runs.sort_values(["key", "run_start", "run_end"], kind="mergesort").reset_index(drop=True)
+    reach = r.groupby("key", sort=False)["run_end"].cummax()
+    prev_reach = reach.groupby(r["key"], sort=False).shift(1)
+    new_run = prev_reach.isna() | (r["run_start"] - prev_reach > gap)
+    run_id = new_run.cumsum()
+    merged = r.groupby(run_id, sort=False).agg(
+        key=("key", "first"),
+        run_start=("run_start", "min"),
+        run_end=("run_end", "max"),
+        n=("n", "sum"),
+        m1=("m1", "sum"),
+        m2=("m2", "sum"),
+    )
+    return merged.reset_index(drop=True)[RUN_COLUMNS].astype("int64")
+
+
+def _state_frame(state: GroupState) -> pd.DataFrame:
+    if not state.exists:
+        return pd.DataFrame({c: pd.Series(dtype="int64") for c in RUN_COLUMNS})
+    keys, starts, ends, counts, m1, m2 = state.get
+    return pd.DataFrame(
+        {"key": keys, "run_start": starts, "run_end": ends, "n": counts, "m1": m1, "m2": m2}, dtype="int64"
+    )
 
 
 def run_updater(gap_us: int):
     """The ``applyInPandasWithState`` function for runs separated by more than ``gap_us``."""
 
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k = int(key[0])
+    def update(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        old = state.get if state.exists else ([], [], [], [], [])
-        old_runs = {
-            int(s): (int(e), int(c), int(a), int(b)) for s, e, c, a, b in zip(*old)
-        }
-        frames = pd.concat(list(batches), ignore_index=True)
-        t = frames["t"].to_numpy(dtype=np.int64)
-        starts = np.concatenate([np.asarray(old[0], dtype=np.int64), t])
-        ends = np.concatenate([np.asarray(old[1], dtype=np.int64), t])
-        counts = np.concatenate([np.asarray(old[2], dtype=np.int64), np.ones(len(t), dtype=np.int64)])
-        m1 = np.concatenate([np.asarray(old[3], dtype=np.int64), frames["m1"].to_numpy(dtype=np.int64)])
-        m2 = np.concatenate([np.asarray(old[4], dtype=np.int64), frames["m2"].to_numpy(dtype=np.int64)])
-        runs = merge_runs(starts, ends, counts, m1, m2, gap_us)
-
-        rows = []
-        new_starts = set()
-        for s, e, c, a, b in runs:
-            new_starts.add(s)
-            if old_runs.get(s) != (e, c, a, b):
-                rows.append((k, s, e, c, a, b, False))
-        for s, (e, c, a, b) in old_runs.items():
-            if s not in new_starts:
-                rows.append((k, s, e, c, a, b, True))
+        old = _state_frame(state)
+        events = pd.concat(list(batches), ignore_index=True)
+        fresh = pd.DataFrame(
+            {
+                "key": events["key"].to_numpy(dtype=np.int64),
+                "run_start": events["t"].to_numpy(dtype=np.int64),
+                "run_end": events["t"].to_numpy(dtype=np.int64),
+                "n": np.ones(len(events), dtype=np.int64),
+                "m1": events["m1"].to_numpy(dtype=np.int64),
+                "m2": events["m2"].to_numpy(dtype=np.int64),
+            }
+        )
+        runs = merge_runs(pd.concat([old, fresh], ignore_index=True), gap_us)
+
+        both = runs.merge(old, on=["key", "run_start"], how="outer", suffixes=("", "_old"), indicator=True)
+        changed = both[
+            (both["_merge"] == "left_only")
+            | (
+                (both["_merge"] == "both")
+                & (
+                    (both["run_end"] != both["run_end_old"])
+                    | (both["n"] != both["n_old"])
+                    | (both["m1"] != both["m1_old"])
+                    | (both["m2"] != both["m2_old"])
+                )
+            )
+        ]
+        gone = both[both["_merge"] == "right_only"]
+        out = pd.concat(
+            [
+                changed[RUN_COLUMNS].assign(retract=False),
+                pd.DataFrame(
+                    {
+                        "key": gone["key"],
+                        "run_start": gone["run_start"],
+                        "run_end": gone["run_end_old"],
+                        "n": gone["n_old"],
+                        "m1": gone["m1_old"],
+                        "m2": gone["m2_old"],
+                    }
+                ).assign(retract=True),
+            ],
+            ignore_index=True,
+        )
 
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        live = [r for r in runs if r[1] + gap_us >= watermark_us]
-        if live:
-            state.update(tuple(list(col) for col in zip(*live)))
-            state.setTimeoutTimestamp(max((r[1] + gap_us) // 1000 + 1 for r in live))
+        live = runs[runs["run_end"] + gap_us >= watermark_us]
+        if len(live):
+            state.update(tuple(live[c].tolist() for c in RUN_COLUMNS))
+            state.setTimeoutTimestamp(int((live["run_end"].max() + gap_us) // 1000 + 1))
         else:
             state.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=["key", "run_start", "run_end", "n", "m1", "m2", "retract"])
+        if len(out):
+            out[RUN_COLUMNS] = out[RUN_COLUMNS].astype("int64")
+            yield out
 
     return update
 
 
-def activity_runs(events: DataFrame, gap_seconds: int) -> DataFrame:
+def activity_runs(events: DataFrame, gap_seconds: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Run changes of a stream with columns ``key, ts, m1, m2`` (watermarked on ``ts``)."""
     prepared = events.select(
-        "key", "ts", F.unix_micros("ts").alias("t"), F.col("m1").cast("long"), F.col("m2").cast("long")
+        "key",
+        "ts",
+        F.unix_micros("ts").alias("t"),
+        F.col("m1").cast("long"),
+        F.col("m2").cast("long"),
+        F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"),
     )
-    return prepared.groupBy("key").applyInPandasWithState(
+    return prepared.groupBy("bucket").applyInPandasWithState(
         run_updater(gap_seconds * 1_000_000),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
