@@ -44,11 +44,6 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
 
 
-def utc_midnight(day: Column) -> Column:
-    """Instant of 00:00 UTC on ``day`` (a date)."""
-    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def utc_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, plus ``.`` and the microseconds without
     trailing zeros when the fraction is not zero."""

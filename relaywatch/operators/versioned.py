@@ -64,21 +64,3 @@ def upsert_by_key(
     version, current = current_version(spark, folder, updates.schema)
     merged = updates if current is None else current.join(updates.select(*key), key, "left_anti").unionByName(updates)
     return commit_version(spark, folder, version + 1, merged)
-
-
-def replace_groups(
-    spark: SparkSession, folder: str, group_key: str, groups: DataFrame, rows: DataFrame
-) -> DataFrame:
-    """Replace every row of the groups named in ``groups`` by ``rows`` (whole groups)."""
-    version, current = current_version(spark, folder, rows.schema)
-    kept = current if current is None else current.join(groups.select(group_key), group_key, "left_anti")
-    merged = rows if kept is None else kept.unionByName(rows)
-    return commit_version(spark, folder, version + 1, merged)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: T.DataType):
-    return F.lit(None).cast(dtype)

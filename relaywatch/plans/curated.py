@@ -52,9 +52,6 @@ SELECT d.doc_id, d.owner_id, d.modified_at,
 FROM docs d LEFT JOIN lc USING (doc_id) LEFT JOIN pc USING (doc_id)
 """
 
-ENTRY_TABLE_SCHEMA = "doc_id bigint, owner_id bigint, section string, key string, value string"
-
-
 def ingest_credentials(
     spark: SparkSession,
     docs: DataFrame,
