@@ -310,11 +310,11 @@ CLUSTER_DAILY_DUCKDB_SQL = """
 WITH r AS (SELECT DISTINCT request_id, cluster_id, requested_at FROM session_requests),
 s AS (SELECT DISTINCT stmt_id, request_id, submitted_at, status FROM statements),
 f AS (SELECT DISTINCT * FROM tunnel_frames),
-rd AS (SELECT cluster_id, CAST(requested_at AS DATE) AS day, count(*) AS n FROM r GROUP BY ALL),
-sd AS (SELECT r.cluster_id, CAST(s.submitted_at AS DATE) AS day, count(*) AS n,
+rd AS (SELECT cluster_id, CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS n FROM r GROUP BY ALL),
+sd AS (SELECT r.cluster_id, CAST(timezone('UTC', s.submitted_at) AS DATE) AS day, count(*) AS n,
               count(*) FILTER (WHERE s.status = 'error') AS e
        FROM s JOIN r USING (request_id) GROUP BY ALL),
-fd AS (SELECT cluster_id, CAST(ts AS DATE) AS day, sum(n_bytes) AS b FROM f GROUP BY ALL),
+fd AS (SELECT cluster_id, CAST(timezone('UTC', ts) AS DATE) AS day, sum(n_bytes) AS b FROM f GROUP BY ALL),
 k AS (SELECT cluster_id, day FROM rd UNION SELECT cluster_id, day FROM sd
       UNION SELECT cluster_id, day FROM fd)
 SELECT k.cluster_id, k.day, coalesce(rd.n, 0)::BIGINT AS n_requests,

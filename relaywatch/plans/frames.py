@@ -260,7 +260,7 @@ def region_direction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_CALENDAR_DUCKDB_SQL = """
 WITH hours AS (SELECT h AS hour FROM generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00',
                TIMESTAMPTZ '2026-05-01 23:00:00+00', INTERVAL 1 HOUR) g(h)),
-agg AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS n, sum(n_bytes) AS b
+agg AS (SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour, count(*) AS n, sum(n_bytes) AS b
         FROM tunnel_frames GROUP BY 1)
 SELECT hours.hour, coalesce(n, 0)::BIGINT AS n_frames, coalesce(b, 0)::BIGINT AS bytes
 FROM hours LEFT JOIN agg USING (hour)
@@ -296,7 +296,7 @@ def hourly_calendar(
 FRAME_COLUMNS_DUCKDB_SQL = """
 SELECT conn_id, seq, n_bytes / 1024.0 AS kib,
        (epoch_us(arrived_at) - epoch_us(ts)) / 1000000.0 AS delay_s,
-       CAST(ts AS DATE) AS day
+       CAST(timezone('UTC', ts) AS DATE) AS day
 FROM tunnel_frames
 """
 

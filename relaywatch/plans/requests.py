@@ -84,7 +84,7 @@ def profile_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_CALENDAR_DUCKDB_SQL = """
 WITH r AS (SELECT DISTINCT request_id, requested_at FROM session_requests),
-h AS (SELECT CAST(requested_at AS DATE) AS day, hour(requested_at) AS hr, count(*) AS n
+h AS (SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, hour(timezone('UTC', requested_at)) AS hr, count(*) AS n
       FROM r GROUP BY 1, 2)
 SELECT day, sum(n)::BIGINT AS n_requests, CAST(isodow(day) AS INTEGER) AS weekday,
        CAST(weekofyear(day) AS INTEGER) AS iso_week, CAST(date_trunc('month', day) AS DATE) AS month_start,

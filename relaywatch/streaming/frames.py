@@ -29,7 +29,7 @@ FRAME_SCHEMA = SCHEMAS["tunnel_frames"]
 
 # Reference SQL: the batch answers the streams must reach once input is consumed.
 HOURLY_TRAFFIC_DUCKDB_SQL = """
-SELECT cluster_id, date_trunc('hour', ts) AS window_start, count(*) AS n_frames,
+SELECT cluster_id, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS window_start, count(*) AS n_frames,
        sum(n_bytes)::BIGINT AS bytes
 FROM tunnel_frames WHERE cluster_id IS NOT NULL GROUP BY ALL
 """
@@ -41,7 +41,7 @@ FROM tunnel_frames, generate_series(0, 3) g(k) WHERE cluster_id IS NOT NULL GROU
 """
 
 REGIONAL_TRAFFIC_DUCKDB_SQL = """
-SELECT c.cloud_region, date_trunc('hour', f.ts) AS hour, count(*) AS n_frames,
+SELECT c.cloud_region, to_timestamp(floor(epoch_us(f.ts) / 3600000000) * 3600) AS hour, count(*) AS n_frames,
        sum(f.n_bytes)::BIGINT AS bytes
 FROM tunnel_frames f JOIN clusters c USING (cluster_id) GROUP BY ALL
 """

@@ -124,3 +124,24 @@ def test_resolution_independent_of_partitions(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_calendar_jobs_ignore_session_time_zone(spark, sf_dir):
+    from relaywatch.plans import audits, frames, requests, statements
+
+    from compare import assert_same
+
+    jobs = [
+        (requests.daily_calendar, requests.DAILY_CALENDAR_DUCKDB_SQL),
+        (audits.cluster_daily, audits.CLUSTER_DAILY_DUCKDB_SQL),
+        (frames.frame_columns, frames.FRAME_COLUMNS_DUCKDB_SQL),
+        (frames.hourly_calendar, frames.HOURLY_CALENDAR_DUCKDB_SQL),
+        (statements.preview, statements.PREVIEW_DUCKDB_SQL),
+    ]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        for job, sql in jobs:
+            assert_same(job(spark, sf_dir), sf_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
