@@ -29,13 +29,18 @@ from relaywatch.sources.tables import load, load_unique
 DIRECTIONS = ["up", "down", "ping", "pong"]
 
 
-def unique_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_unique(spark, data_dir, "tunnel_frames")
+def unique_frames(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Frames with logged copies removed; with ``columns``, only those (and the key)."""
+    return load_unique(spark, data_dir, "tunnel_frames", columns)
 
 
-def frames_by_connection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique frames, hash-partitioned by ``conn_id``."""
-    return load(spark, data_dir, "tunnel_frames").repartition("conn_id").dropDuplicates(["conn_id", "seq"])
+def frames_by_connection(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Unique frames, hash-partitioned by ``conn_id``; with ``columns``, only those and the key."""
+    frames = load(spark, data_dir, "tunnel_frames")
+    if columns is None:
+        return frames.repartition("conn_id").dropDuplicates(["conn_id", "seq"])
+    cols = ["conn_id", "seq"] + [c for c in columns if c not in ("conn_id", "seq")]
+    return frames.select(*cols).repartition("conn_id").distinct()
 
 
 DISTINCT_FRAMES_DUCKDB_SQL = "SELECT DISTINCT * FROM tunnel_frames"
@@ -59,7 +64,7 @@ GROUP BY ROLLUP (cluster_id, direction)
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames and bytes by (cluster, direction), cluster subtotals and a grand total."""
     return (
-        unique_frames(spark, data_dir)
+        unique_frames(spark, data_dir, ["cluster_id", "direction", "n_bytes"])
         .rollup("cluster_id", "direction")
         .agg(
             (F.grouping("cluster_id") + F.grouping("direction")).cast("int").alias("level"),
@@ -111,7 +116,7 @@ def size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.col("n_bytes")
     bucket = F.when(n == 0, F.lit(-1)).otherwise(F.length(F.bin(n.cast("long"))) - 1)
     counts = (
-        unique_frames(spark, data_dir)
+        unique_frames(spark, data_dir, ["n_bytes"])
         .groupBy(bucket.cast("int").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n_frames"))
     )
@@ -140,7 +145,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_seconds: int = 3600)
     delay = seconds_between(F.col("arrived_at"), F.col("ts"))
     late = F.when(delay > late_seconds, 1).otherwise(0)
     return (
-        unique_frames(spark, data_dir)
+        unique_frames(spark, data_dir, ["cluster_id", "ts", "arrived_at"])
         .groupBy("cluster_id")
         .agg(
             F.count(F.lit(1)).alias("n_frames"),
@@ -173,7 +178,7 @@ def traffic_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     the conn_id partitioning, so the join to tunnels moves only those rows.
     """
     per_conn = (
-        frames_by_connection(spark, data_dir)
+        frames_by_connection(spark, data_dir, ["direction", "n_bytes"])
         .groupBy("conn_id", "direction")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b"))
     )
@@ -203,7 +208,7 @@ def traffic_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     checked, and frames are pre-aggregated per cluster before the join.
     """
     per_cluster = (
-        unique_frames(spark, data_dir)
+        unique_frames(spark, data_dir, ["cluster_id", "n_bytes"])
         .where(F.col("cluster_id").isNotNull())
         .groupBy("cluster_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b"))
@@ -240,7 +245,7 @@ def region_direction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("cloud_region", F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])).alias("direction"))
     )
     per_cluster = (
-        unique_frames(spark, data_dir)
+        unique_frames(spark, data_dir, ["cluster_id", "direction", "n_bytes"])
         .where(F.col("cluster_id").isNotNull())
         .groupBy("cluster_id", "direction")
         .agg(F.sum("n_bytes").alias("b"))
@@ -326,7 +331,7 @@ def frame_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frame: seconds since the previous frame of its connection, next direction."""
     w = Window.partitionBy("conn_id").orderBy("seq")
     prev_ts = F.lag("ts").over(w)
-    return frames_by_connection(spark, data_dir).select(
+    return frames_by_connection(spark, data_dir, ["ts", "direction"]).select(
         "conn_id",
         "seq",
         seconds_between(F.col("ts"), prev_ts).alias("gap_s"),
@@ -347,7 +352,7 @@ FROM (SELECT DISTINCT * FROM tunnel_frames)
 def running_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running byte total per connection and the mean of the last five frames."""
     base = Window.partitionBy("conn_id").orderBy("seq")
-    return frames_by_connection(spark, data_dir).select(
+    return frames_by_connection(spark, data_dir, ["n_bytes"]).select(
         "conn_id",
         "seq",
         F.sum("n_bytes").over(base.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("running_bytes"),
@@ -372,7 +377,7 @@ FROM b
 def cluster_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters ranked by relayed bytes within their cloud region."""
     per_cluster = (
-        unique_frames(spark, data_dir)
+        unique_frames(spark, data_dir, ["cluster_id", "n_bytes"])
         .where(F.col("cluster_id").isNotNull())
         .groupBy("cluster_id")
         .agg(F.sum("n_bytes").alias("bytes"))
@@ -404,7 +409,7 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of sequence numbers missing from each connection's log (0 to its last seq)."""
     w = Window.partitionBy("conn_id").orderBy("seq")
     prev = F.coalesce(F.lag("seq").over(w), F.lit(-1).cast("long"))
-    steps = frames_by_connection(spark, data_dir).select("conn_id", "seq", prev.alias("prev"))
+    steps = frames_by_connection(spark, data_dir, []).select("conn_id", "seq", prev.alias("prev"))
     return steps.where(F.col("seq") - F.col("prev") > 1).select(
         "conn_id",
         (F.col("prev") + 1).alias("gap_start"),

@@ -73,7 +73,7 @@ def connection_bookends(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("conn_id").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    ends = frames_by_connection(spark, data_dir).select(
+    ends = frames_by_connection(spark, data_dir, ["direction", "n_bytes"]).select(
         "conn_id",
         F.first("direction").over(w).alias("first_direction"),
         F.last("direction").over(w).alias("last_direction"),

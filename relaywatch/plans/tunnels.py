@@ -92,7 +92,7 @@ def lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _traffic_per_connection(spark: SparkSession, data_dir: str) -> DataFrame:
     d = F.col("direction")
     return (
-        frames_by_connection(spark, data_dir)
+        frames_by_connection(spark, data_dir, ["direction", "n_bytes", "ts"])
         .groupBy("conn_id")
         .agg(
             F.sum(F.when(d == "up", F.col("n_bytes"))).alias("up"),
@@ -166,7 +166,7 @@ def keepalive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "conn_id", "opened_at", "closed_at", "ping_interval"
     )
     pings = (
-        frames_by_connection(spark, data_dir)
+        frames_by_connection(spark, data_dir, ["direction", "ts"])
         .where(F.col("direction") == "ping")
         .select("conn_id", "ts")
         .join(tunnels.select("conn_id"), "conn_id", "left_semi")

@@ -74,7 +74,9 @@ FROM tunnel_frames
 
 def size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame classified by size with a vectorized (pandas) function."""
-    return unique_frames(spark, data_dir).select("conn_id", "seq", size_class_udf("n_bytes").alias("size_class"))
+    return unique_frames(spark, data_dir, ["n_bytes"]).select(
+        "conn_id", "seq", size_class_udf("n_bytes").alias("size_class")
+    )
 
 
 @F.pandas_udf(T.DoubleType())
@@ -99,7 +101,7 @@ def down_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     A pandas aggregate has no partial step, so it runs after the frames are
     already partitioned by connection; each group is one connection.
     """
-    down = frames_by_connection(spark, data_dir).where(F.col("direction") == "down")
+    down = frames_by_connection(spark, data_dir, ["direction", "n_bytes"]).where(F.col("direction") == "down")
     return down.groupBy("conn_id").agg(
         count_udf("n_bytes").alias("n_down"), median_udf("n_bytes").alias("median_down")
     )
@@ -125,7 +127,7 @@ def tunnel_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
     conversion for every one of the many small connection groups.
     """
     tunnels = load(spark, data_dir, "tunnels").select("conn_id", "opened_at", "closed_at")
-    frames = unique_frames(spark, data_dir).select("conn_id", "seq", "ts")
+    frames = unique_frames(spark, data_dir, ["ts"])
     return (
         tunnels.groupBy("conn_id")
         .cogroup(frames.groupBy("conn_id"))

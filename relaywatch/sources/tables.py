@@ -164,9 +164,20 @@ def unique_rows(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def load_unique(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Rows of ``name`` with logged copies removed."""
-    return unique_rows(load(spark, data_dir, name), name)
+def load_unique(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows of ``name`` with logged copies removed.
+
+    With ``columns``, only the key and those columns are read and copies are
+    removed with ``distinct()``: every column is then a grouping key, which
+    Spark runs as a hash aggregate with a map-side step (rows equal on the
+    key are equal everywhere, so this is still one row per key).
+    """
+    if columns is None:
+        return unique_rows(load(spark, data_dir, name), name)
+    keys = ROW_KEYS.get(name, [])
+    cols = keys + [c for c in columns if c not in keys]
+    df = load(spark, data_dir, name).select(*cols)
+    return df if name in ("tunnels", "clusters") else df.distinct()
 
 
 def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
