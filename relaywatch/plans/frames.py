@@ -34,13 +34,28 @@ def unique_frames(spark: SparkSession, data_dir: str, columns: list[str] | None
     return load_unique(spark, data_dir, "tunnel_frames", columns)
 
 
-def frames_by_connection(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Unique frames, hash-partitioned by ``conn_id``; with ``columns``, only those and the key."""
+def frames_by_connection(
+    spark: SparkSession,
+    data_dir: str,
+    columns: list[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Unique frames, hash-partitioned by ``conn_id``; with ``columns``, only those and the key.
+
+    ``partitions`` fixes the partition count (adaptive execution then keeps
+    it): Python stages that follow need the parallelism even when the
+    shuffled data is small.
+    """
     frames = load(spark, data_dir, "tunnel_frames")
-    if columns is None:
-        return frames.repartition("conn_id").dropDuplicates(["conn_id", "seq"])
-    cols = ["conn_id", "seq"] + [c for c in columns if c not in ("conn_id", "seq")]
-    return frames.select(*cols).repartition("conn_id").distinct()
+    if columns is not None:
+        frames = frames.select(*(["conn_id", "seq"] + [c for c in columns if c not in ("conn_id", "seq")]))
+    spread = frames.repartition(partitions, "conn_id") if partitions else frames.repartition("conn_id")
+    return spread.dropDuplicates(["conn_id", "seq"]) if columns is None else spread.distinct()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's configured shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 DISTINCT_FRAMES_DUCKDB_SQL = "SELECT DISTINCT * FROM tunnel_frames"

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from relaywatch.functions import udfs
 from relaywatch.functions.sqltext import normalise_sql
-from relaywatch.plans.frames import frames_by_connection, unique_frames
+from relaywatch.plans.frames import frames_by_connection, shuffle_partitions, unique_frames
 from relaywatch.sources.tables import load, load_unique
 
 MASK_FUNCTION_NAME = "mask_token"
@@ -101,7 +101,9 @@ def down_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     A pandas aggregate has no partial step, so it runs after the frames are
     already partitioned by connection; each group is one connection.
     """
-    down = frames_by_connection(spark, data_dir, ["direction", "n_bytes"]).where(F.col("direction") == "down")
+    down = frames_by_connection(
+        spark, data_dir, ["direction", "n_bytes"], partitions=shuffle_partitions(spark)
+    ).where(F.col("direction") == "down")
     return down.groupBy("conn_id").agg(
         count_udf("n_bytes").alias("n_down"), median_udf("n_bytes").alias("median_down")
     )
@@ -123,11 +125,14 @@ FROM tunnels t LEFT JOIN f USING (conn_id) GROUP BY t.conn_id
 def tunnel_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tunnel checked against its own frames, cogrouped by connection.
 
-    The per-group function works on Arrow tables, which avoids a pandas
-    conversion for every one of the many small connection groups.
+    Both sides are hash-partitioned on ``conn_id`` into the session's shuffle
+    partition count, so the cogroup needs no further exchange and the Python
+    stage keeps its parallelism.  The per-group function works on Arrow
+    tables, which avoids a pandas conversion for each small group.
     """
-    tunnels = load(spark, data_dir, "tunnels").select("conn_id", "opened_at", "closed_at")
-    frames = unique_frames(spark, data_dir, ["ts"])
+    n = shuffle_partitions(spark)
+    tunnels = load(spark, data_dir, "tunnels").select("conn_id", "opened_at", "closed_at").repartition(n, "conn_id")
+    frames = frames_by_connection(spark, data_dir, ["ts"], partitions=n)
     return (
         tunnels.groupBy("conn_id")
         .cogroup(frames.groupBy("conn_id"))
