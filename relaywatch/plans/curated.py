@@ -322,24 +322,27 @@ def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame) ->
     """Merge one arrival batch into the frame table partitioned by event day.
 
     Keys already in the table are left as they are; only new keys are
-    appended.  Existing rows are read only from the event days the batch
-    touches (partition pruning), so a batch costs its own size, not the
-    table's.  Re-running a batch, or finishing one that stopped midway,
-    finds its rows present and appends nothing twice.
+    appended.  Existing keys are read only from the event-day folders the
+    batch touches (the batch's few distinct days, read through a path glob),
+    so a batch costs its own size, not the table's, and no listing of the
+    whole table is needed.  Re-running a batch, or finishing one that stopped
+    midway, finds its rows present and appends nothing twice.
     """
     rows = batch.dropDuplicates(["conn_id", "seq"]).withColumn("day", utc_date(F.col("ts")))
+    days = sorted(r[0].isoformat() for r in rows.select("day").distinct().collect())
+    if not days:
+        return
+    touched = f"{table_dir}/day={{{','.join(days)}}}"
     try:
-        table = spark.read.schema(FRAME_TABLE_SCHEMA).parquet(table_dir)
+        existing = (
+            spark.read.schema(FRAME_TABLE_SCHEMA)
+            .option("basePath", table_dir)
+            .parquet(touched)
+            .select("day", "conn_id", "seq")
+        )
+        fresh = rows.join(existing, ["day", "conn_id", "seq"], "left_anti")
     except AnalysisException:
-        table = None
-    if table is None:
         fresh = rows
-    else:
-        # The semi join on day lets dynamic partition pruning skip every day
-        # folder the batch does not touch.
-        touched = rows.select("day").distinct()
-        existing = table.join(touched, "day", "left_semi").select("day", "conn_id", "seq")
-        fresh = rows.join(existing, ["day", "conn_id", "seq"], "left_anti")
     fresh.write.mode("append").partitionBy("day").parquet(table_dir)
 
 
