@@ -48,7 +48,7 @@ def asof_latest(
     """
     right_cols = right_cols or [right_time, right_id]
     carry = [right_time, right_id] + [c for c in right_cols if c not in (right_time, right_id)]
-    # Order key of right rows: later time first, then larger id.
+    # Right rows order by (time, id); the last one seen is the latest, ties to the larger id.
     order = F.struct(F.col(right_time).alias("t"), F.col(right_id).alias("i"))
     payload = F.struct(*[F.col(c) for c in carry])
 
