@@ -17,20 +17,26 @@ expire.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
+_VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
+
+
 def _latest_commit(spark: SparkSession, folder: str) -> int:
+    """Newest committed version, from the commit folders' file listing (no job runs)."""
     try:
-        row = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/commits").agg(F.max("version")).first()
+        files = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/commits").inputFiles()
     except AnalysisException:
         return 0
-    return int(row[0]) if row and row[0] is not None else 0
+    versions = [int(m.group(1)) for m in (_VERSION_IN_PATH.search(f) for f in files) if m]
+    return max(versions, default=0)
 
 
 def current_version(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[int, DataFrame | None]:
