@@ -16,7 +16,7 @@ from relaywatch.sources.tables import load_unique
 WS = "\t\n\x0b\x0c\r\x85\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000 "
 
 
-def reference_parse(text):
+def brute_force_parse(text):
     """Brute-force statement of the parsing rules, line by line."""
     if not text:
         return set()
@@ -67,7 +67,7 @@ def test_parser_matches_brute_force(spark, texts):
     for r in parse_sections(docs).collect():
         got.setdefault(r.doc_id, set()).add((r.section, r.key, r.value))
     for i, text in enumerate(texts):
-        assert got.get(i, set()) == reference_parse(text), repr(text)
+        assert got.get(i, set()) == brute_force_parse(text), repr(text)
 
 
 def test_asof_independent_of_bucket_size(spark, sf_dir):
