@@ -79,10 +79,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     heads = named.join(largest, "digest").withColumn("refers_to", refers_to)
     heads.select("record_id", "digest", _head(date).alias("head")).write.parquet(f"{folder}/records")
 
-    # One row of each digest keeps its bytes, found by id so that no payload is shuffled for it.
-    stored = records.join(largest.select(F.col("stored").alias("record_id")).distinct(), "record_id", "left_semi")
-    unnamed = records.where("record_id is null")
-    stored = stored.union(unnamed).select(F.unhex(F.sha2("payload", 256)).alias("digest"), "payload")
+    stored = records.select(F.unhex(F.sha2("payload", 256)).alias("digest"), "payload")
     stored.dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
 
 
