@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: it, so these stretches can be cut into pieces one by one, and remembered.
 STRETCHES = re.compile(r"[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 #: Stretches whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_STRETCHES = 300_000
+REMEMBERED_STRETCHES = 600_000
 #: Longer ones are encoded each time, so that the memory stays small.
 REMEMBERED_CHARS = 64
 
