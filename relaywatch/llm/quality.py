@@ -85,13 +85,13 @@ def fit(found: list[np.ndarray], grades: np.ndarray, top: int = 2, steps: int =
     first, gaps, weights = start[0], np.log(np.maximum(np.diff(start), 1e-2)), np.zeros(len(names))
     params = np.concatenate([[first], gaps, weights])
     mean, square = np.zeros_like(params), np.zeros_like(params)
-    edges = lambda cuts: np.concatenate([[-np.inf], cuts, [np.inf]])
     for step in range(1, steps + 1):
         thresholds = params[0] + np.concatenate([[0], np.cumsum(np.exp(params[1:top]))])
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         values = np.bincount(rows, params[top:][places], texts)
         with np.errstate(over="ignore"):
-            lower = 1 / (1 + np.exp(edges(thresholds)[grades] - values))
-            upper = 1 / (1 + np.exp(edges(thresholds)[grades + 1] - values))
+            lower = 1 / (1 + np.exp(edges[grades] - values))
+            upper = 1 / (1 + np.exp(edges[grades + 1] - values))
         chance = np.maximum(lower - upper, 1e-9)
         low_slope, up_slope = lower * (1 - lower) / chance, upper * (1 - upper) / chance
         by_value = low_slope - up_slope

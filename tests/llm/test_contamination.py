@@ -34,7 +34,10 @@ def report_by_loop(text, items):
 @pytest.fixture(scope="module")
 def tables(spark):
     pick = random.Random(3)
-    say = lambda n: [pick.choice(["Été", "ÉTÉ", "on", "the", "a1", "x", "why"]) for _ in range(n)]
+
+    def say(n: int) -> list[str]:
+        return pick.choices(["Été", "ÉTÉ", "on", "the", "a1", "x", "why"], k=n)
+
     items = [(i, " ".join(say(pick.randrange(10, 30)))) for i in range(30)]
     items += [(40, "Solo"), (41, "two, words"), (42, "one of nine words that are in this item"), (43, None), (44, " .,"), (7, items[3][1])]
     texts = [None, "", "...", "solo", "two words solo two  WORDS", "nothing here", items[2][1], items[2][1]]
