@@ -4,7 +4,7 @@ Every block of a page is a node with a hidden state: it frames the page, holds
 main text, or holds something else.  A block's state depends on that of the
 block around it and shows in its tag, the words of its class, id and role,
 and whether most of its text is links.  Both dependencies are counted on
-labelled pages.  Sum-product messages up and down the tree give each block's
+labelled pages; blocks that look alike within the same block share one state.  Sum-product messages up and down the tree give each block's
 exact probability of holding main text, from all evidence on the page.
 """
 
@@ -57,6 +57,11 @@ class Tree:
 
 
 def parse(html: str) -> Tree:
+    """The block tree of a page with alike blocks merged."""
+    return _merged(parse_all(html))
+
+
+def parse_all(html: str) -> Tree:
     """The block tree of a page; unclosed and stray tags are put right as browsers roughly do."""
     tree = Tree()
     open_tags: list[tuple[str, int]] = [("", 0)]  # and the block each belongs to
@@ -126,6 +131,32 @@ def parse(html: str) -> Tree:
     return tree
 
 
+def _merged(tree: Tree) -> Tree:
+    """The tree with blocks that look alike, insides included, as one under the same outer block.
+
+    The paragraphs of an article are one piece of evidence, however many there are.
+    """
+    looks: dict[tuple, int] = {}
+    inside: list[set[int]] = [set() for _ in tree.parents]
+    look = [0] * len(tree.parents)
+    for block in range(len(tree.parents) - 1, -1, -1):
+        seen = (tree.labels[block], frozenset(tree.signs[block]), frozenset(inside[block]))
+        look[block] = looks.setdefault(seen, len(looks))
+        if block:
+            inside[tree.parents[block]].add(look[block])
+    merged, places, new = Tree(), {}, [0] * len(tree.parents)
+    for block in range(1, len(tree.parents)):
+        outer = new[tree.parents[block]]
+        new[block] = places.setdefault((outer, look[block]), len(merged.parents))
+        if new[block] == len(merged.parents):
+            merged.parents.append(outer)
+            merged.depths.append(tree.depths[block])
+            merged.labels.append(tree.labels[block])
+            merged.signs.append(tree.signs[block])
+    merged.texts = [(new[block], line, text) for block, line, text in tree.texts]
+    return merged
+
+
 @dataclass(frozen=True)
 class PageModel:
     """Log-probabilities: ``within[outer, inner]`` of states, ``shown[sign][state]`` of signs."""
@@ -160,12 +191,14 @@ class PageModel:
 def train(pages: list[str] | None = None) -> PageModel:
     """Count states and signs on labelled pages, by default those of ``page_examples``."""
     within, shown, total = np.full((3, 3), 0.02), {}, np.full(3, 1.0)
-    for tree in map(parse, pages or PAGES):
-        for parent, label, signs in list(zip(tree.parents, tree.labels, tree.signs))[1:]:
-            within[tree.labels[parent], label] += 1
+    for tree in map(parse_all, pages or PAGES):
+        for label, signs in list(zip(tree.labels, tree.signs))[1:]:
             total[label] += 1
             for sign in signs:
-                shown.setdefault(sign, np.full(3, 0.1))[label] += 1
+                shown.setdefault(sign, np.full(3, 0.03))[label] += 1
+        tree = _merged(tree)  # as messages pass between merged blocks
+        for parent, label in list(zip(tree.parents, tree.labels))[1:]:
+            within[tree.labels[parent], label] += 1
     within = np.log(within / within.sum(axis=1, keepdims=True))
     return PageModel(within, {sign: np.log(counts / total) for sign, counts in shown.items()})
 
