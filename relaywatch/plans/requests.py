@@ -199,8 +199,8 @@ def typed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     parts = key("spark.sql.shuffle.partitions")
     memory = key("spark.executor.memory")
-    amount = F.regexp_extract(memory, r"^([0-9]+)[gGmM]$", 1)
-    unit = F.lower(F.regexp_extract(memory, r"^[0-9]+([gGmM])$", 1))
+    amount = F.regexp_extract(memory, r"^([0-9]+)[gGmM]\z", 1)
+    unit = F.lower(F.regexp_extract(memory, r"^[0-9]+([gGmM])\z", 1))
     n = amount.try_cast("long")
     mib = F.when(unit == "g", F.try_multiply(n, F.lit(1024))).when(unit == "m", n)
     return (
@@ -209,7 +209,7 @@ def typed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "request_id",
             "valid",
-            F.when(parts.rlike(r"^[0-9]+$"), parts.try_cast("int")).alias("shuffle_partitions"),
+            F.when(parts.rlike(r"^[0-9]+\z"), parts.try_cast("int")).alias("shuffle_partitions"),
             mib.alias("executor_mib"),
             key("spark.sql.session.timeZone").alias("time_zone"),
         )
@@ -264,20 +264,17 @@ FROM (SELECT DISTINCT * FROM session_requests)
 
 def effective_options(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Each request's settings with unset options filled by the builder defaults."""
-    return (
-        _requests(spark, data_dir)
-        .select("request_id", "scheme", "host", "port", "bind_address", "ping_interval", "use_java")
-        .fillna(
-            {
-                "scheme": DEFAULT_SCHEME,
-                "host": host,
-                "port": DEFAULT_PORT,
-                "bind_address": DEFAULT_BIND_ADDRESS,
-                "ping_interval": DEFAULT_PING_INTERVAL,
-                "use_java": DEFAULT_USE_JAVA,
-            }
-        )
-    )
+    defaults = {
+        "scheme": DEFAULT_SCHEME,
+        "host": host,
+        "port": DEFAULT_PORT,
+        "bind_address": DEFAULT_BIND_ADDRESS,
+        "ping_interval": DEFAULT_PING_INTERVAL,
+        "use_java": DEFAULT_USE_JAVA,
+    }
+    # coalesce, as fillna would replace NaN too
+    filled = [F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.items()]
+    return _requests(spark, data_dir).select("request_id", *filled)
 
 
 TAG_ROWS_DUCKDB_SQL = """

@@ -18,15 +18,16 @@ from pyspark.sql import types as T
 from relaywatch.session import run_dir
 
 
-def frame_stream(spark: SparkSession, source_dir: str, schema, glob: str = "tunnel_frames.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
-    """The frame log read as a stream of Parquet files with a declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def frame_stream(spark: SparkSession, source_dir: str, schema, glob: str = "tunnel_frames.parquet*",
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """The frame log, one Parquet file or a folder of them, read as a stream with a declared schema.
+
+    A micro-batch takes all files that are there, or ``files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{source_dir}/{glob}")
 
 
 def _batch_writer(sink: str):

@@ -104,7 +104,8 @@ WINDOW_RESULT = ["cluster_id", "window_start", "n_frames", "bytes"]
 
 
 def _windowed(spark: SparkSession, data_dir: str, job: str, size: str, slide: str | None) -> DataFrame:
-    frames = _frames(spark, data_dir).where(F.col("cluster_id").isNotNull()).withWatermark("ts", LATENESS)
+    """Traffic per window without a watermark: no frame is late, and the state is as large as the result."""
+    frames = _frames(spark, data_dir).where(F.col("cluster_id").isNotNull())
     w = F.window("ts", size, slide) if slide else F.window("ts", size)
     agg = frames.groupBy("cluster_id", w.alias("w")).agg(
         F.count(F.lit(1)).alias("n_frames"), F.sum("n_bytes").cast("long").alias("bytes")
@@ -129,7 +130,7 @@ def regional_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     each micro-batch joins map-side.
     """
     clusters = bounded_broadcast(load(spark, data_dir, "clusters").select("cluster_id", "cloud_region"))
-    frames = _frames(spark, data_dir).withWatermark("ts", LATENESS).join(clusters, "cluster_id")
+    frames = _frames(spark, data_dir).join(clusters, "cluster_id")
     agg = frames.groupBy("cloud_region", F.window("ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_frames"), F.sum("n_bytes").cast("long").alias("bytes")
     ).select("cloud_region", F.col("w.start").alias("hour"), "n_frames", "bytes")

@@ -66,7 +66,7 @@ def test_late_data_dropped_behind_watermark(spark):
         src = _stage(spark, batches)
         out = tempfile.mkdtemp(prefix="relaywatch-late-out-")
         stream = (
-            frame_stream(spark, src, sf.FRAME_SCHEMA, glob="batch*.parquet")
+            frame_stream(spark, src, sf.FRAME_SCHEMA, glob="batch*.parquet", files_per_trigger=1)
             .withWatermark("ts", "1 hour")
             .groupBy(F.window("ts", "1 hour").alias("w"))
             .count()
@@ -84,7 +84,7 @@ def test_late_frame_bridges_two_runs(spark):
     # Batches: two runs 40 minutes apart, then a late frame between them, then a far frame.
     src = _stage(spark, [[(0, 0), (0, 40)], [(0, 20)], [(2, 0)], [(1, 10)]])
     events = (
-        frame_stream(spark, src, sf.FRAME_SCHEMA, glob="batch*.parquet")
+        frame_stream(spark, src, sf.FRAME_SCHEMA, glob="batch*.parquet", files_per_trigger=1)
         .withWatermark("ts", sf.LATENESS)
         .select(F.col("conn_id").alias("key"), "ts", F.col("n_bytes").alias("m1"), F.lit(0).alias("m2"))
     )
@@ -95,3 +95,13 @@ def test_late_frame_bridges_two_runs(spark):
     base = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     minute = 60_000_000
     assert runs == [(base, base + 70 * minute, 4), (base + 120 * minute, base + 120 * minute, 1)]
+
+
+def test_streams_read_a_folder_of_files_in_any_order(spark, sf_dir, tmp_path):
+    """A frame log kept as a folder, newest frames in the first file, loses no frame."""
+    frames = spark.read.parquet(f"{sf_dir}/tunnel_frames.parquet")
+    frames.repartitionByRange(3, F.col("arrived_at").desc()).write.parquet(f"{tmp_path}/tunnel_frames.parquet")
+    expected = frames.where("cluster_id IS NOT NULL").count()
+    assert sf.hourly_cluster_traffic(spark, str(tmp_path)).agg(F.sum("n_frames")).first()[0] == expected
+    assert sf.deduplicated_frames(spark, str(tmp_path)).count() == frames.distinct().count()
+    assert sf.ingest_frames(spark, str(tmp_path)).count() == frames.count()
