@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,20 @@ from relaywatch.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, read_ranks
 from relaywatch.session import shared_dir
 
 TRAINED_TEXTS = 1500
-FREQUENT = 65_536
+FREQUENT = 2**20
 SMOOTHING = 0.1
 #: Ids in a window, and how many of them only give context after the first window.
-WINDOW, OVERLAP = 24, 6
+WINDOW, OVERLAP = 24, 4
 WIDTH = 16
 #: The most frequent ids have a class and an embedding each; the rest share a few by frequency.
-OWN_CLASSES, SHARED_CLASSES = 80, 16
+OWN_CLASSES, SHARED_CLASSES = 48, 16
 #: Weights of the ids, the frequency and the text so far in a word's probability.
 BY_IDS, BY_FREQUENCY, BY_TEXT = 0.1, 0.8, 0.1
 _END = b" "  # no word holds a blank
-_BATCH_WINDOWS = 256
-_HELD_WORDS = 200_000
+_BATCH_WINDOWS = 128
+_HELD_WORDS = 400_000
+#: Bytes of text scored at a time, but for a longer text.
+_PORTION = 250_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -97,22 +100,28 @@ class AttentionModel:
         return cls(classes, np.log((counts + SMOOTHING) / total[classes]), weights)
 
     def read(self, inputs: np.ndarray) -> tuple:
-        """Class log-probabilities after each position of windows of classes, and what training needs."""
-        w = self.weights
-        x = w["ids"][inputs] + w["places"]
-        query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
-        looks = query @ key.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        looks = np.exp(np.minimum(looks, 60)) * np.tri(WINDOW, dtype=np.float32)
-        looks /= looks.sum(axis=2, keepdims=True)
-        hidden = x + looks @ value
-        logits = hidden.reshape(-1, WIDTH) @ w["out"] + w["bias"]
-        logits -= np.log(np.exp(np.minimum(logits, 60)).sum(axis=1, keepdims=True))
-        return logits, hidden, looks, query, key, value, x
+        """Unnormalised class logits after each position of windows of classes, and what training needs."""
+        w, shape = self.weights, (*inputs.shape, WIDTH)
+        x = w["ids"].take(inputs, axis=0)
+        x += w["places"]
+        x = x.reshape(-1, WIDTH)
+        query, key, value = ((x @ w[name]).reshape(shape) for name in ("query", "key", "value"))
+        looks = query @ key.transpose(0, 2, 1)
+        looks *= WIDTH**-0.5
+        np.exp(np.minimum(looks, 60, out=looks), out=looks)
+        looks *= np.tri(WINDOW, dtype=looks.dtype)
+        looks /= (looks.reshape(-1, WINDOW) @ np.ones(WINDOW, looks.dtype)).reshape(-1, WINDOW, 1)
+        hidden = looks @ value
+        hidden += x.reshape(shape)
+        logits = hidden.reshape(-1, WIDTH) @ w["out"]
+        logits += w["bias"]
+        return np.minimum(logits, 60, out=logits), hidden, looks, query, key, value, x
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-probability of ``targets`` where ``counted``."""
-        w, (logs, hidden, looks, query, key, value, x) = self.weights, self.read(inputs)
-        error = np.exp(logs)
+        w, (logits, hidden, looks, query, key, value, x) = self.weights, self.read(inputs)
+        error = np.exp(logits)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(error)), targets.ravel()] -= 1
         error *= (counted.ravel() / counted.sum())[:, None].astype(np.float32)
         to_hidden = (error @ w["out"].T).reshape(hidden.shape)
@@ -120,8 +129,7 @@ class AttentionModel:
         to_looks = looks * (to_looks - (to_looks * looks).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
         to = {"query": to_looks @ key, "key": to_looks.transpose(0, 2, 1) @ query, "value": looks.transpose(0, 2, 1) @ to_hidden}
         to_x = to_hidden + sum(slope @ w[name].T for name, slope in to.items())
-        flat = x.reshape(-1, WIDTH)
-        found = {name: flat.T @ slope.reshape(-1, WIDTH) for name, slope in to.items()}
+        found = {name: x.T @ slope.reshape(-1, WIDTH) for name, slope in to.items()}
         ids = np.zeros_like(w["ids"])
         np.add.at(ids, inputs.ravel(), to_x.reshape(-1, WIDTH))
         return found | {"ids": ids, "places": to_x.sum(axis=0), "out": hidden.reshape(-1, WIDTH).T @ error, "bias": error.sum(axis=0)}
@@ -130,8 +138,7 @@ class AttentionModel:
         """One pass over the windows of ``texts`` in mixed order, by gradient steps with momentum."""
         if not texts:
             return
-        parts = [windows(self.classes[ids]) for ids in texts]
-        inputs, targets, counted = (np.concatenate(column) for column in zip(*parts))
+        inputs, targets, counted = windows(self.classes[np.concatenate(texts)], np.array([len(ids) for ids in texts]))
         order = np.random.default_rng(0).permutation(len(inputs))
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
@@ -142,45 +149,85 @@ class AttentionModel:
                 move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
                 self.weights[name] -= np.float32(rate) * move
 
-    def id_logs(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural logarithm of the probability of every id of ``texts``, one text after another."""
-        parts = [windows(self.classes[ids]) for ids in texts]
-        inputs, targets, counted = (np.concatenate(column) for column in zip(*parts))
-        found = np.empty(inputs.shape)
-        for at in range(0, len(inputs), _BATCH_WINDOWS):
-            part = slice(at, at + _BATCH_WINDOWS)
-            logs = self.read(inputs[part])[0]
-            found[part] = logs[np.arange(len(logs)), targets[part].ravel()].reshape(-1, WINDOW)
-        return found[counted] + self.shares[np.concatenate(texts)]
-
-    def word_chances(self, texts: list[list[bytes]], ids: _WordIds) -> np.ndarray:
-        """Probability of every word of ``texts``, as the product of those of its ids."""
-        lengths = np.fromiter((len(ids[word]) // 2 for text in texts for word in text), np.int64)
-        return np.exp(np.add.reduceat(self.id_logs([ids.ids(text) for text in texts]), np.cumsum(lengths) - lengths))
-
-
-def repeated(words: list[bytes]) -> list[float]:
-    """For each word its share among the words before it."""
-    seen: dict[bytes, int] = {}
-    shares = []
-    for at, word in enumerate(words):
-        n = seen.get(word, 0)
-        shares.append(n / at if n else 0.0)
-        seen[word] = n + 1
-    return shares
-
-
-def windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, next classes and which of them count, for a text that ends with the end.
-
-    The end also stands before the first id.
+    def target_logs(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each class of ``targets``."""
+        logits = self.read(inputs)[0]
+        chosen = logits[np.arange(len(logits)), targets.ravel()]
+        total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+        return (chosen - np.log(total)).reshape(targets.shape)
+
+    def id_logs(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of every id of texts of ``sizes`` ids, one text after another."""
+        classes, starts = self.classes[ids], window_starts(sizes)
+        found = [np.empty(0)]
+        for at in range(0, len(starts[0]), _BATCH_WINDOWS):
+            inputs, targets, counted = cut_windows(classes, *(column[at : at + _BATCH_WINDOWS] for column in starts))
+            found.append(self.target_logs(inputs, targets)[counted])
+        return np.concatenate(found) + self.shares[ids]
+
+    def word_chances(self, codes: np.ndarray, sizes: np.ndarray, packed: list[bytes]) -> np.ndarray:
+        """Probability of every word of texts of ``sizes`` words, as the product of those of its ids.
+
+        A word is given by its place in ``packed``, which holds each word's ids.
+        """
+        lengths = np.fromiter((len(ids) // 2 for ids in packed), np.int64, len(packed))
+        first = (np.cumsum(lengths) - lengths)[codes]
+        lengths = lengths[codes]
+        starts = np.cumsum(lengths) - lengths
+        ids = np.frombuffer(b"".join(packed), np.uint16).take(np.arange(lengths.sum()) + np.repeat(first - starts, lengths))
+        logs = self.id_logs(ids, np.add.reduceat(lengths, np.cumsum(sizes) - sizes))
+        return np.exp(np.add.reduceat(logs, starts))
+
+
+def window_starts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window over texts of ``sizes`` ids: its start, the end of its text, and ids that only give context."""
+    ends = np.cumsum(sizes)
+    n = np.maximum(1, -(-(sizes - OVERLAP) // (WINDOW - OVERLAP)))
+    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(ends - sizes, n) + nth * (WINDOW - OVERLAP), np.repeat(ends, n), np.where(nth > 0, OVERLAP, 0)
+
+
+def cut_windows(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, next classes and which of them count, for the windows at ``starts``.
+
+    Before the first class of a text stands the end, which is the last of the text before it (or of all).
     """
-    n = len(classes)
-    starts = np.arange(0, max(1, n - OVERLAP), WINDOW - OVERLAP)[:, None]
-    places = starts + np.arange(WINDOW)
-    counted = (places < n) & ((starts == 0) | (np.arange(WINDOW) >= OVERLAP))
-    places = np.minimum(places, n - 1)
-    return classes[places - 1], classes[places], counted
+    places = starts[:, None] + np.arange(WINDOW)
+    counted = (places < ends[:, None]) & (np.arange(WINDOW) >= context[:, None])
+    places = np.minimum(places, ends[:, None] - 1)
+    return classes.take(places - 1), classes.take(places), counted
+
+
+def windows(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows over texts of ``sizes`` classes."""
+    return cut_windows(classes, *window_starts(sizes))
+
+
+def repeated(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each word of texts of ``sizes`` words its share among the words before it in its text."""
+    texts, places = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(codes))
+    keys = texts * (codes.max(initial=0) + 1) + codes
+    order = np.argsort(keys, kind="stable")
+    first = np.append(True, np.diff(keys[order]) != 0)[: len(keys)]
+    before = np.empty(len(codes))
+    before[order] = places - np.maximum.accumulate(np.where(first, places, 0))
+    return before / np.maximum(1, places - np.repeat(np.cumsum(sizes) - sizes, sizes))
+
+
+class _Codes(dict):
+    """Numbers words in the order of their first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = len(self)
+        return code
+
+
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive rows of about ``_PORTION`` bytes."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths + 64) // _PORTION)) + 1
+    edges = [0, *cuts.tolist(), len(lengths)]
+    return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -242,20 +289,20 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None)
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = _WordIds(lines)
         for batch in stream:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
+            for rows in _portions(batch.column(1)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 texts = [words_of(text) for text in part.column(1).to_pylist()]
                 sizes = np.array([len(text) for text in texts])
-                starts = np.cumsum(sizes) - sizes
-                words = [word for text in texts for word in text]
-                chances = BY_IDS * model.word_chances(texts, ids) + BY_TEXT * np.concatenate([repeated(text) for text in texts])
-                n = np.fromiter((frequent.get(word, 0) for word in words), float)
-                base = np.log10(n + SMOOTHING) - scale
-                known = n > 0
+                starts, numbers = np.cumsum(sizes) - sizes, _Codes()
+                codes = np.fromiter((numbers[word] for text in texts for word in text), np.int64, sizes.sum())
+                words = list(numbers)
+                chances = BY_IDS * model.word_chances(codes, sizes, [ids[word] for word in words]) + BY_TEXT * repeated(codes, sizes)
+                n = np.fromiter((frequent.get(word, 0) for word in words), float, len(words))
+                base, known = (np.log10(n + SMOOTHING) - scale)[codes], (n > 0)[codes]
                 mixed = np.log10(chances + BY_FREQUENCY * 10**base)
                 rare = np.flatnonzero(~known)
                 others = pa.StructArray.from_arrays(
-                    [pa.array([words[k] for k in rare], pa.binary()), pa.array(chances[rare])], ["word", "chance"]
+                    [pa.array(words, pa.binary()).take(pa.array(codes[rare])), pa.array(chances[rare])], ["word", "chance"]
                 )
                 ends = np.append(0, np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64)))
                 sums = [np.add.reduceat(np.where(known, value, 0.0), starts) for value in (known, base, mixed)]

@@ -16,12 +16,11 @@ def test_gradient():
     model = likelihood.AttentionModel.start(counts)
     model.weights = {name: value.astype(float) for name, value in model.weights.items()}
     ids = np.random.default_rng(2).integers(0, 200, 70)
-    inputs, targets, counted = likelihood.windows(model.classes[ids])
+    inputs, targets, counted = likelihood.windows(model.classes[ids], np.array([30, 1, 39]))
     assert counted.sum() == len(ids)
 
     def loss() -> float:
-        logs = model.read(inputs)[0]
-        return -(logs[np.arange(len(logs)), targets.ravel()] * counted.ravel()).sum() / counted.sum()
+        return -(model.target_logs(inputs, targets) * counted).sum() / counted.sum()
 
     for name, slope in model.slopes(inputs, targets, counted).items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
@@ -34,10 +33,23 @@ def test_gradient():
 
 def test_probabilities_sum_to_one():
     model = likelihood.AttentionModel.start(np.random.default_rng(3).integers(0, 9, 300).astype(float))
-    last = [model.id_logs([np.array([7, 8, k, 5])])[2] for k in range(300)]
+    last = [model.id_logs(np.array([7, 8, k, 5]), np.array([4]))[2] for k in range(300)]
     assert math.isclose(np.exp(last).sum(), 1, rel_tol=1e-4)
 
 
+def test_texts_do_not_see_each_other():
+    model = likelihood.AttentionModel.start(np.random.default_rng(4).integers(0, 9, 300).astype(float))
+    texts = [np.append(np.random.default_rng(n).integers(0, 299, n), 299) for n in (0, 3, 90, 24, 45)]
+    together = model.id_logs(np.concatenate(texts), np.array([len(text) for text in texts]))
+    alone = [model.id_logs(text, np.array([len(text)])) for text in texts]
+    assert np.allclose(together, np.concatenate(alone), rtol=1e-4)
+
+
+def test_repeated():
+    found = likelihood.repeated(np.array([3, 1, 3, 3, 3, 0]), np.array([4, 2]))
+    assert np.allclose(found, [0, 0, 1 / 2, 2 / 3, 0, 0])
+
+
 def test_documents(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT", 500)  # so that many words take the way of rare ones
     rows = likelihood.document_likelihoods(spark, sf_dir).collect()
