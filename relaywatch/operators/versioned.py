@@ -29,11 +29,18 @@ COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 _VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _latest_commit(spark: SparkSession, folder: str) -> int:
     """Newest committed version, from the commit folders' file listing (no job runs)."""
     try:
         files = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/commits").inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return 0
     versions = [int(m.group(1)) for m in (_VERSION_IN_PATH.search(f) for f in files) if m]
     return max(versions, default=0)
@@ -64,9 +71,13 @@ def commit_version(spark: SparkSession, folder: str, version: int, rows: DataFra
 
 
 def upsert_by_key(
-    spark: SparkSession, folder: str, updates: DataFrame, key: list[str]
+    spark: SparkSession, folder: str, updates: DataFrame, key: list[str], replaced: DataFrame | None = None
 ) -> DataFrame:
-    """Replace or insert rows of ``updates`` by ``key``; other keys keep their rows."""
+    """Replace or insert rows of ``updates`` by ``key``; other keys keep their rows.
+
+    Keys in ``replaced`` lose their rows too, also when ``updates`` holds no new ones.
+    """
+    replaced = updates if replaced is None else replaced
     version, current = current_version(spark, folder, updates.schema)
-    merged = updates if current is None else current.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    merged = updates if current is None else current.join(replaced.select(*key), key, "left_anti").unionByName(updates)
     return commit_version(spark, folder, version + 1, merged)

@@ -141,10 +141,11 @@ def token_leaks(spark: SparkSession, data_dir: str, min_length: int = MIN_TOKEN_
 
     Substring search without a statements x tokens product.  With
     ``g = min_length // 2``, texts are cut into g-character grams at every
-    g-th position only, and each token contributes its g grams starting at
-    offsets 0 .. g-1.  Any occurrence of a token (at least ``2g`` long) fully
-    covers exactly one aligned text gram, so an equi-join on the gram finds
-    every candidate start, which is then checked against the whole token.
+    g-th position only, and each token contributes the g grams within its last
+    ``2g - 1`` characters.  Any occurrence of these covers exactly one aligned
+    text gram, so an equi-join on the gram finds every candidate start, which
+    is then checked against the whole token.  Issued tokens often begin alike
+    but rarely end alike, so few candidates fail the check.
     The text side shrinks g-fold compared with a gram at every position.
     """
     g = min_length // 2
@@ -152,7 +153,7 @@ def token_leaks(spark: SparkSession, data_dir: str, min_length: int = MIN_TOKEN_
         "token",
         F.explode(
             F.transform(
-                F.sequence(F.lit(0), F.lit(g - 1)),
+                F.sequence(F.length("token") - (2 * g - 1), F.length("token") - g),
                 lambda o: F.struct(o.alias("offset"), F.substr("token", o + 1, F.lit(g)).alias("gram")),
             )
         ).alias("t"),

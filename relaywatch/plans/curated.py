@@ -7,7 +7,7 @@
   file replaces all of its owner's rows, older or repeated files change
   nothing, and an interrupted load never leaves an owner half replaced.
 * ``admit_sessions`` -- validated sessions with their connection plan,
-  upserted by ``request_id``; rejected requests go to a quarantine folder;
+  upserted by ``request_id``; rejected requests go to a quarantine table;
   tokens are written to neither.
 * ``merge_frame_batch`` -- daily arrival batches merged into a frame table
   partitioned by event day, inserting only keys not yet present.
@@ -252,25 +252,26 @@ def admit_sessions(
     requests: DataFrame,
     docs: DataFrame,
     admitted_dir: str,
-    quarantine_path: str,
+    quarantine_dir: str,
     host: str = DEFAULT_HOST,
     prefix: str = DEFAULT_PATH_PREFIX,
 ) -> DataFrame:
     """Validate and resolve requests, upsert admitted ones, quarantine the rest.
 
-    Returns one row per request with its status and connection plan.  The
-    admitted table is upserted by ``request_id`` (a re-run replaces rows, it
-    never adds copies) and neither output holds a token or account.
+    Returns one row per request with its status and connection plan.  Both
+    tables are upserted by ``request_id``: a re-run replaces rows, earlier
+    loads keep theirs, and a request whose status changes moves from one
+    table to the other.  Neither holds a token or account.
     """
     shared_dir(spark)  # the snapshot below is kept in the shared checkpoint folder
     reqs = unique_rows(requests, "session_requests")
     plan = connection_plan(resolve(reqs, unique_rows(docs, "credential_docs")), host, prefix)
     plan = plan.checkpoint(eager=True)
-    versioned.upsert_by_key(spark, admitted_dir, plan.where(F.col("status") == "ok"), ["request_id"])
+    versioned.upsert_by_key(spark, admitted_dir, plan.where(F.col("status") == "ok"), ["request_id"], plan)
     rejected = reqs.drop("token", "account").join(
         plan.where(F.col("status") != "ok").select("request_id", "status"), "request_id"
     )
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    versioned.upsert_by_key(spark, quarantine_dir, rejected, ["request_id"], plan)
     return plan
 
 
@@ -341,7 +342,9 @@ def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame) ->
             .select("day", "conn_id", "seq")
         )
         fresh = rows.join(existing, ["day", "conn_id", "seq"], "left_anti")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not versioned.is_missing_path(error):
+            raise
         fresh = rows
     fresh.write.mode("append").partitionBy("day").parquet(table_dir)
 

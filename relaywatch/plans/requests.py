@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relaywatch.functions import udfs
 from relaywatch.functions.text import strip_ws
 from relaywatch.functions.timecols import utc_date, utc_hour_of_day
 from relaywatch.sources.tables import load, load_unique
@@ -147,9 +148,10 @@ def conf_map(text):
     """A JSON-object text as a string map; NULL when not a valid JSON object.
 
     String values are kept as they are; other values as their JSON text.
+    ``from_json`` also reads single quotes, NaN and text after the object, and
+    rewrites numbers, so a strict parser reads whole batches of texts instead.
     """
-    is_object = F.substr(strip_ws(text), F.lit(1), F.lit(1)) == "{"
-    return F.when(is_object, F.from_json(text, CONF_MAP_TYPE, {"mode": "PERMISSIVE"}))
+    return F.pandas_udf(udfs.json_objects, CONF_MAP_TYPE)(text)
 
 
 def settings_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +193,7 @@ FROM k
 def typed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed Spark settings read from each request's JSON settings text."""
     text = F.col("client_conf")
-    conf = conf_map(text)
-    valid = F.when(text.isNotNull(), conf.isNotNull())
+    valid = F.when(text.isNotNull(), F.col("conf").isNotNull())
 
     def key(k):
         return F.try_element_at(F.col("conf"), F.lit(k))
@@ -205,10 +206,10 @@ def typed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     mib = F.when(unit == "g", F.try_multiply(n, F.lit(1024))).when(unit == "m", n)
     return (
         _requests(spark, data_dir)
-        .select("request_id", valid.alias("valid"), conf.alias("conf"))
+        .select("request_id", text, conf_map(text).alias("conf"))
         .select(
             "request_id",
-            "valid",
+            valid.alias("valid"),
             F.when(parts.rlike(r"^[0-9]+\z"), parts.try_cast("int")).alias("shuffle_partitions"),
             mib.alias("executor_mib"),
             key("spark.sql.session.timeZone").alias("time_zone"),

@@ -89,6 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("cluster_id", _S),
         ("arrived_at", _TS),
     ),
+    "ping_reports": _schema(("report_id", _L), ("conn_id", _L), ("reported_at", _TS), ("ping_interval", _D)),
     "statements": _schema(
         ("stmt_id", _L),
         ("request_id", _L),
@@ -138,6 +139,7 @@ ROW_KEYS: dict[str, list[str]] = {
     "credential_docs": ["doc_id"],
     "session_requests": ["request_id"],
     "tunnel_frames": ["conn_id", "seq"],
+    "ping_reports": ["report_id"],
     "statements": ["stmt_id"],
     "tunnels": ["conn_id"],
     "clusters": ["cluster_id"],

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from relaywatch.operators import versioned
@@ -64,11 +66,37 @@ def test_admission_matches_duckdb_and_is_idempotent(spark, sf_dir):
     admitted = versioned.read_current(spark, f"{out}/a", cu.ADMITTED_SCHEMA)
     assert admitted.count() == admitted.select("request_id").distinct().count()
     assert admitted.count() == plan.where("status = 'ok'").count()
-    quarantine = spark.read.parquet(f"{out}/q")
+    quarantine = quarantined(spark, f"{out}/q")
     for df in (admitted, quarantine):
         assert "token" not in df.columns and "account" not in df.columns
 
 
+def quarantined(spark, folder):
+    version = versioned.current_version(spark, folder, cu.ADMITTED_SCHEMA)[0]
+    return spark.read.parquet(f"{folder}/data/version={version}")
+
+
+def test_rejects_of_earlier_loads_stay_and_changed_requests_move(spark, tiny_dir):
+    out = _fresh("admit-loads")
+    reqs, docs = load(spark, tiny_dir, "session_requests"), load(spark, tiny_dir, "credential_docs")
+    loads = [cu.admit_sessions(spark, reqs.where(F.col("request_id") % 2 == n), docs, f"{out}/a", f"{out}/q") for n in (0, 1)]
+    want = {r.request_id: r.status for plan in loads for r in plan.collect()}
+    rejected = {r.request_id: r.status for r in quarantined(spark, f"{out}/q").collect()}
+    assert rejected == {k: v for k, v in want.items() if v != "ok"}
+    cu.admit_sessions(spark, reqs, docs.limit(0), f"{out}/a", f"{out}/q")
+    admitted = {r.request_id for r in versioned.read_current(spark, f"{out}/a", cu.ADMITTED_SCHEMA).collect()}
+    rejected = {r.request_id for r in quarantined(spark, f"{out}/q").collect()}
+    assert not admitted & rejected and admitted | rejected == set(want)
+
+
+def test_only_a_missing_path_means_an_empty_store(spark):
+    with pytest.raises(AnalysisException) as missing:
+        spark.read.parquet(_fresh("missing") + "/nothing")
+    with pytest.raises(AnalysisException) as other:
+        spark.range(1).select("nothing").schema
+    assert versioned.is_missing_path(missing.value) and not versioned.is_missing_path(other.value)
+
+
 def test_frame_merge_equals_distinct_rows(spark, sf_dir):
     assert_same(cu.frame_log_merge(spark, sf_dir), sf_dir, "SELECT DISTINCT * FROM tunnel_frames")
 

@@ -46,7 +46,7 @@ def test_settings_shape(spark, sf_dir):
         if not isinstance(obj, dict):
             assert r.conf is None and r.n_conf is None, (text, r.conf)
         else:
-            want = {k: (v if isinstance(v, str) else None if v is None else json.dumps(v, separators=(",", ":")))
+            want = {k: (v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))
                     for k, v in obj.items()}
             assert r.conf == want, (text, r.conf)
             assert r.n_conf == len(want)
