@@ -346,7 +346,7 @@ def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame) ->
         if not versioned.is_missing_path(error):
             raise
         fresh = rows
-    fresh.write.mode("append").partitionBy("day").parquet(table_dir)
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table_dir)
 
 
 def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +359,8 @@ def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "frame-merge")
     landing, table = f"{base}/landing", f"{base}/table"
     frames = load(spark, data_dir, "tunnel_frames")
-    frames.withColumn("arrival_day", utc_date(F.col("arrived_at"))).write.partitionBy("arrival_day").parquet(landing)
+    arrived = frames.withColumn("arrival_day", utc_date(F.col("arrived_at"))).hint("rebalance", "arrival_day")
+    arrived.write.partitionBy("arrival_day").parquet(landing)
     landed = spark.read.schema(FRAME_SCHEMA_WITH_ARRIVAL).parquet(landing)
     days = [r[0] for r in landed.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     for d in days:
