@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -319,21 +321,22 @@ FRAME_TABLE_SCHEMA = (
 )
 
 
-def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
+def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame, days: list[dt.date] | None = None) -> None:
     """Merge one arrival batch into the frame table partitioned by event day.
 
     Keys already in the table are left as they are; only new keys are
     appended.  Existing keys are read only from the event-day folders the
-    batch touches (the batch's few distinct days, read through a path glob),
+    batch touches (``days``, looked up in the batch if not given, read through a path glob),
     so a batch costs its own size, not the table's, and no listing of the
     whole table is needed.  Re-running a batch, or finishing one that stopped
     midway, finds its rows present and appends nothing twice.
     """
     rows = batch.dropDuplicates(["conn_id", "seq"]).withColumn("day", utc_date(F.col("ts")))
-    days = sorted(r[0].isoformat() for r in rows.select("day").distinct().collect())
+    if days is None:
+        days = [r[0] for r in rows.select("day").distinct().collect()]
     if not days:
         return
-    touched = f"{table_dir}/day={{{','.join(days)}}}"
+    touched = f"{table_dir}/day={{{','.join(sorted(day.isoformat() for day in days))}}}"
     try:
         existing = (
             spark.read.schema(FRAME_TABLE_SCHEMA)
@@ -354,7 +357,7 @@ def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The log is first landed once, partitioned by UTC arrival day, as a
     landing zone would hold it; each batch then reads only its own folder,
-    so a batch costs its size, not the log's.
+    so a batch costs its size, not the log's.  One pass finds the event days of all batches.
     """
     base = run_dir(spark, "frame-merge")
     landing, table = f"{base}/landing", f"{base}/table"
@@ -362,9 +365,9 @@ def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = frames.withColumn("arrival_day", utc_date(F.col("arrived_at"))).hint("rebalance", "arrival_day")
     arrived.write.partitionBy("arrival_day").parquet(landing)
     landed = spark.read.schema(FRAME_SCHEMA_WITH_ARRIVAL).parquet(landing)
-    days = [r[0] for r in landed.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    for d in days:
-        merge_frame_batch(spark, table, landed.where(F.col("arrival_day") == F.lit(d)).drop("arrival_day"))
+    batches = landed.groupBy("arrival_day").agg(F.collect_set(utc_date(F.col("ts"))).alias("days")).orderBy("arrival_day")
+    for arrival_day, days in batches.collect():
+        merge_frame_batch(spark, table, landed.where(F.col("arrival_day") == F.lit(arrival_day)).drop("arrival_day"), days)
     return spark.read.schema(FRAME_TABLE_SCHEMA).parquet(table).select(*SCHEMAS["tunnel_frames"].fieldNames())
 
 
