@@ -2,8 +2,8 @@
 
 A text is its words, A-Z taken as a-z, then an end.  Each word is written in
 subword ids of a public vocabulary.  The model reads overlapping windows of
-ids with masked attention and predicts for each next id its class; within a
-class ids keep their share in the corpus.  Every id is scored once, in the
+ids with masked attention and predicts each next id in two steps, its class and
+its place in the class; only the rarest ids share a place.  Every id is scored once, in the
 first window that reaches it.  A word's probability is that of its ids, mixed
 with its frequency in training and its share of the text so far.
 
@@ -18,7 +18,7 @@ up in memory; the others are joined to their counts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -36,14 +36,18 @@ TRAINED_TEXTS = 1500
 FREQUENT = 2**20
 SMOOTHING = 0.1
 #: Ids in a window, and how many of them only give context after the first window.
-WINDOW, OVERLAP = 24, 4
+WINDOW, OVERLAP = 24, 6
 WIDTH = 16
-#: The most frequent ids have a class and an embedding each; the rest share a few by frequency.
-OWN_CLASSES, SHARED_CLASSES = 48, 16
+#: The most frequent ids have a class each.  The others are dealt to shared classes, whose members
+#: are told apart by a second choice; only the rarest ids of a class are one member together.
+OWN_CLASSES, SHARED_CLASSES, MEMBERS = 80, 16, 64
 #: Weights of the ids, the frequency and the text so far in a word's probability.
 BY_IDS, BY_FREQUENCY, BY_TEXT = 0.1, 0.8, 0.1
 _END = b" "  # no word holds a blank
+_NEVER = -1e4  # logit of a member that no id has
 _BATCH_WINDOWS = 128
+#: Ids whose windows are mixed in training, but for a longer text.
+_PORTION_IDS = 500_000
 _HELD_WORDS = 400_000
 #: Bytes of text scored at a time, but for a longer text.
 _PORTION = 250_000
@@ -78,29 +82,39 @@ class _WordIds(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint16)
 
 
+@lru_cache(maxsize=1)
+def _word_ids(ranks: bytes) -> _WordIds:
+    """One for all tasks of a process."""
+    return _WordIds(ranks)
+
+
 @dataclass
 class AttentionModel:
-    classes: np.ndarray  # of each id
-    shares: np.ndarray  # natural logarithm of each id's share in its class
+    classes: np.ndarray  # place of each id among those that the model tells apart
+    shares: np.ndarray  # natural logarithm of each id's share in its place
     weights: dict[str, np.ndarray]
 
     @classmethod
     def start(cls, counts: np.ndarray) -> AttentionModel:
         """An untrained model for ids that occur ``counts`` times."""
-        order = np.argsort(-counts, kind="stable")
+        order, rank = np.argsort(-counts, kind="stable"), np.arange(len(counts))
+        shared, nth = (rank - OWN_CLASSES) % SHARED_CLASSES, (rank - OWN_CLASSES) // SHARED_CLASSES
         classes = np.empty(len(counts), np.int64)
-        bins = np.cumsum(counts[order[OWN_CLASSES:]] + SMOOTHING)
-        classes[order[:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, len(counts)))
-        classes[order[OWN_CLASSES:]] = OWN_CLASSES + np.minimum(SHARED_CLASSES * bins // bins[-1], SHARED_CLASSES - 1)
-        total = np.bincount(classes, counts + SMOOTHING, OWN_CLASSES + SHARED_CLASSES)
-        pick, size = np.random.default_rng(0), len(total)
-        shapes = {"ids": (size, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, size)}
+        classes[order] = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + shared * MEMBERS + np.minimum(nth, MEMBERS - 1))
+        size = OWN_CLASSES + SHARED_CLASSES * MEMBERS
+        total = np.bincount(classes, counts + SMOOTHING, size)
+        members = total[OWN_CLASSES:].reshape(SHARED_CLASSES, MEMBERS)
+        firsts = np.append(total[:OWN_CLASSES], members.sum(axis=1))
+        seconds = members / np.maximum(members.sum(axis=1, keepdims=True), SMOOTHING)
+        chances = np.append(firsts / firsts.sum(), seconds)
+        pick = np.random.default_rng(0)
+        shapes = {"ids": (size, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, len(chances))}
         weights = {name: (pick.normal(size=shape) * 0.2).astype(np.float32) for name, shape in shapes.items()}
-        weights["bias"] = np.log(np.maximum(total, SMOOTHING) / total.sum()).astype(np.float32)
+        weights["bias"] = np.where(chances > 0, np.log(np.maximum(chances, 1e-30)), _NEVER).astype(np.float32)
         return cls(classes, np.log((counts + SMOOTHING) / total[classes]), weights)
 
     def read(self, inputs: np.ndarray) -> tuple:
-        """Unnormalised class logits after each position of windows of classes, and what training needs."""
+        """What the model holds after each position of windows of classes, and what training needs."""
         w, shape = self.weights, (*inputs.shape, WIDTH)
         x = w["ids"].take(inputs, axis=0)
         x += w["places"]
@@ -113,58 +127,98 @@ class AttentionModel:
         looks /= (looks.reshape(-1, WINDOW) @ np.ones(WINDOW, looks.dtype)).reshape(-1, WINDOW, 1)
         hidden = looks @ value
         hidden += x.reshape(shape)
-        logits = hidden.reshape(-1, WIDTH) @ w["out"]
-        logits += w["bias"]
-        return np.minimum(logits, 60, out=logits), hidden, looks, query, key, value, x
+        return hidden, looks, query, key, value, x
+
+    def choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+        """The choice of a class for all rows, then that of a member for the rows of each shared class.
+
+        Each has its rows, their ``hidden``, its columns of the output weights,
+        the column chosen, the natural logarithm of its probability, and the
+        probabilities of all columns times a total.
+        """
+        shared = np.maximum(targets - OWN_CLASSES, -1) // MEMBERS
+        order = np.argsort(shared.astype(np.int8), kind="stable")
+        edges = np.searchsorted(shared[order], np.arange(SHARED_CLASSES + 1))
+        n = OWN_CLASSES + SHARED_CLASSES
+        parts = [(slice(None), slice(0, n), np.where(shared < 0, targets, OWN_CLASSES + shared))]
+        for k, (start, end) in enumerate(zip(edges, edges[1:])):
+            rows = order[start:end]
+            parts.append((rows, slice(n + k * MEMBERS, n + (k + 1) * MEMBERS), targets[rows] - OWN_CLASSES - k * MEMBERS))
+        for rows, columns, chosen in parts:
+            if len(chosen):
+                held = hidden[rows]
+                chances = held @ self.weights["out"][:, columns]
+                chances += self.weights["bias"][columns]
+                np.minimum(chances, 60, out=chances)
+                logs = chances[np.arange(len(chosen)), chosen]
+                np.exp(chances, out=chances)
+                total = chances @ np.ones(chances.shape[1], chances.dtype)
+                yield rows, held, columns, chosen, logs - np.log(total), chances, total
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-probability of ``targets`` where ``counted``."""
-        w, (logits, hidden, looks, query, key, value, x) = self.weights, self.read(inputs)
-        error = np.exp(logits)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error *= (counted.ravel() / counted.sum())[:, None].astype(np.float32)
-        to_hidden = (error @ w["out"].T).reshape(hidden.shape)
+        w, (hidden, looks, query, key, value, x) = self.weights, self.read(inputs)
+        found = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"])}
+        asked = hidden[counted]
+        to_asked = np.zeros_like(asked)
+        for rows, held, columns, chosen, _, error, total in self.choices(asked, targets[counted]):
+            error /= total[:, None]
+            error[np.arange(len(error)), chosen] -= 1
+            error /= len(asked)
+            found["out"][:, columns] = held.T @ error
+            found["bias"][columns] = error.sum(axis=0)
+            to_asked[rows] += error @ w["out"][:, columns].T
+        to_hidden = np.zeros_like(hidden)
+        to_hidden[counted] = to_asked
         to_looks = to_hidden @ value.transpose(0, 2, 1)
-        to_looks = looks * (to_looks - (to_looks * looks).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+        to_looks -= (to_looks * looks).sum(axis=2, keepdims=True)
+        to_looks *= looks
+        to_looks *= WIDTH**-0.5
         to = {"query": to_looks @ key, "key": to_looks.transpose(0, 2, 1) @ query, "value": looks.transpose(0, 2, 1) @ to_hidden}
-        to_x = to_hidden + sum(slope @ w[name].T for name, slope in to.items())
-        found = {name: x.T @ slope.reshape(-1, WIDTH) for name, slope in to.items()}
-        ids = np.zeros_like(w["ids"])
-        np.add.at(ids, inputs.ravel(), to_x.reshape(-1, WIDTH))
-        return found | {"ids": ids, "places": to_x.sum(axis=0), "out": hidden.reshape(-1, WIDTH).T @ error, "bias": error.sum(axis=0)}
-
-    def train(self, texts: list[np.ndarray], rate: float = 0.01) -> None:
-        """One pass over the windows of ``texts`` in mixed order, by gradient steps with momentum."""
-        if not texts:
-            return
-        inputs, targets, counted = windows(self.classes[np.concatenate(texts)], np.array([len(ids) for ids in texts]))
-        order = np.random.default_rng(0).permutation(len(inputs))
+        to = {name: slope.reshape(-1, WIDTH) for name, slope in to.items()}
+        to_x = to_hidden.reshape(-1, WIDTH) + sum(slope @ w[name].T for name, slope in to.items())
+        found |= {name: x.T @ slope for name, slope in to.items()}
+        found |= {"ids": np.zeros_like(w["ids"]), "places": to_x.reshape(hidden.shape).sum(axis=0)}
+        order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
+        ids, starts = np.unique(inputs.ravel()[order], return_index=True)
+        found["ids"][ids] = np.add.reduceat(to_x[order], starts, axis=0)
+        return found
+
+    def train(self, texts: Iterable[np.ndarray], passes: int = 1, rate: float = 0.02) -> int:
+        """Gradient steps with momentum over the windows of ``texts``, mixed within portions; returns the number of ids."""
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        for step, at in enumerate(np.array_split(order, -(-len(order) // 128)), 1):
-            for name, slope in self.slopes(inputs[at], targets[at], counted[at]).items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope**2 - square[name])
-                move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-                self.weights[name] -= np.float32(rate) * move
-
-    def target_logs(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each class of ``targets``."""
-        logits = self.read(inputs)[0]
-        chosen = logits[np.arange(len(logits)), targets.ravel()]
-        total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-        return (chosen - np.log(total)).reshape(targets.shape)
+        pick, step, read = np.random.default_rng(0), 0, 0
+        for portion in _gathered(texts):
+            classes, starts = self.classes[np.concatenate(portion)], window_starts(np.array([len(ids) for ids in portion]))
+            read += len(classes)
+            for order in (pick.permutation(len(starts[0])) for _ in range(passes)):
+                for at in np.array_split(order, -(-len(order) // _BATCH_WINDOWS)):
+                    step += 1
+                    for name, slope in self.slopes(*cut_windows(classes, *(column[at] for column in starts))).items():
+                        mean[name] += 0.1 * (slope - mean[name])
+                        square[name] += 0.01 * (slope**2 - square[name])
+                        move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+                        self.weights[name] -= np.float32(rate) * move
+        return read
+
+    def target_logs(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each class of ``targets`` where ``counted``."""
+        hidden = self.read(inputs)[0][counted]
+        found = np.zeros(len(hidden), hidden.dtype)
+        for rows, _, _, _, logs, _, _ in self.choices(hidden, targets[counted]):
+            found[rows] += logs
+        return found
 
     def id_logs(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of every id of texts of ``sizes`` ids, one text after another."""
         classes, starts = self.classes[ids], window_starts(sizes)
         found = [np.empty(0)]
         for at in range(0, len(starts[0]), _BATCH_WINDOWS):
-            inputs, targets, counted = cut_windows(classes, *(column[at : at + _BATCH_WINDOWS] for column in starts))
-            found.append(self.target_logs(inputs, targets)[counted])
+            found.append(self.target_logs(*cut_windows(classes, *(column[at : at + _BATCH_WINDOWS] for column in starts))))
         return np.concatenate(found) + self.shares[ids]
 
+
     def word_chances(self, codes: np.ndarray, sizes: np.ndarray, packed: list[bytes]) -> np.ndarray:
         """Probability of every word of texts of ``sizes`` words, as the product of those of its ids.
 
@@ -179,6 +233,19 @@ class AttentionModel:
         return np.exp(np.add.reduceat(logs, starts))
 
 
+def _gathered(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts in portions of about ``_PORTION_IDS`` ids."""
+    portion, size = [], 0
+    for ids in texts:
+        portion.append(ids)
+        size += len(ids)
+        if size >= _PORTION_IDS:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def window_starts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every window over texts of ``sizes`` ids: its start, the end of its text, and ids that only give context."""
     ends = np.cumsum(sizes)
@@ -255,7 +322,7 @@ def _id_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
     size = _vocabulary(ranks)[1] + 1
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, total = _WordIds(ranks), np.zeros(size, np.int64)
+        ids, total = _word_ids(ranks), np.zeros(size, np.int64)
         for batch in stream:
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 np.add.at(total, np.frombuffer(ids[word], np.uint16), n)

@@ -20,7 +20,7 @@ def test_gradient():
     assert counted.sum() == len(ids)
 
     def loss() -> float:
-        return -(model.target_logs(inputs, targets) * counted).sum() / counted.sum()
+        return -model.target_logs(inputs, targets, counted).sum() / counted.sum()
 
     for name, slope in model.slopes(inputs, targets, counted).items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
@@ -45,6 +45,14 @@ def test_texts_do_not_see_each_other():
     assert np.allclose(together, np.concatenate(alone), rtol=1e-4)
 
 
+def test_follows_many_ids():
+    """Each of 150 equally frequent ids has its own successor, which no frequency tells."""
+    texts = [np.roll(np.arange(150), -n) for n in range(0, 150, 3)]
+    model = likelihood.AttentionModel.start(np.full(150, 50.0))
+    model.train(texts, passes=40)
+    assert model.id_logs(np.concatenate(texts), np.full(50, 150)).mean() > -0.5
+
+
 def test_repeated():
     found = likelihood.repeated(np.array([3, 1, 3, 3, 3, 0]), np.array([4, 2]))
     assert np.allclose(found, [0, 0, 1 / 2, 2 / 3, 0, 0])
