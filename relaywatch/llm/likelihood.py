@@ -2,13 +2,14 @@
 
 A text is its words, A-Z taken as a-z, then an end.  Each word is written in
 subword ids of a public vocabulary.  The model reads overlapping windows of
-ids with masked attention and predicts each next id in two steps, its class and
-its place in the class; only the rarest ids share a place.  Every id is scored once, in the
-first window that reaches it.  A word's probability is that of its ids, mixed
-with its frequency in training and its share of the text so far.
+ids with masked attention and predicts each next id in two steps, its class
+and its place in the class; only the rarest ids share a place, by their
+frequency.  Every id is scored once, in the first window that reaches it.  A
+word's probability is that of its ids, mixed with its frequency in training and
+its share of the text so far.
 
-Word and subword counts cover all training texts.  The attention weights are
-trained in numpy on about ``TRAINED_TEXTS`` of them, picked by a hash of doc_id.
+Counts and attention weights are learned from all training texts.  Partitions
+train on their texts in numpy, and the mean of their weights is where all go on.
 
 For comparison each text also gets the score of a smoothed word-frequency
 model.  Frequent words, of which there can be at most ``FREQUENT``, are looked
@@ -26,13 +27,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaywatch.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, read_ranks
 from relaywatch.session import shared_dir
 
-TRAINED_TEXTS = 1500
+#: Rounds of training, each on its share of the texts; with fewer ids than ``LEAST_IDS`` texts are read again.
+ROUNDS, LEAST_IDS, MOST_PASSES = 4, 3_000_000, 12
+_SUMS = 8  # tasks that add up weights
 FREQUENT = 2**20
 SMOOTHING = 0.1
 #: Ids in a window, and how many of them only give context after the first window.
@@ -335,6 +339,59 @@ def _id_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
     return total
 
 
+def _learned(texts: DataFrame, model: AttentionModel, ranks: bytes, passes: int, rate: float) -> DataFrame:
+    """(part, n, weights): the weights after training on each partition's ``texts`` (text) alone, and its ids."""
+
+    def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = _word_ids(ranks)
+        own = AttentionModel(model.classes, model.shares, {name: value.copy() for name, value in model.weights.items()})
+        n = own.train((ids.ids(words_of(text.as_py())) for batch in stream for text in batch.column(0)), passes, rate)
+        if n:
+            packed = np.concatenate([value.ravel() for value in own.weights.values()]).astype(np.float32).tobytes()
+            part = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([n]), pa.array([packed], pa.binary())], ["part", "n", "weights"])
+
+    return texts.select("text").mapInArrow(batches, "part long, n long, weights binary")
+
+
+def _summed(learned: DataFrame) -> tuple[int, np.ndarray | None]:
+    """All ids of ``learned`` and the mean of its weights, each counted by its ids."""
+
+    def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, total, ids = None, 0.0, 0
+        for batch in stream:
+            for part, n, weights in zip(*(column.to_pylist() for column in batch.columns)):
+                first = part if first is None else first
+                total, ids = total + n * np.frombuffer(weights, np.float32).astype(float), ids + n
+        if ids:
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([ids]), pa.array([total.tobytes()], pa.binary())], ["part", "n", "weights"])
+
+    # In the order of partitions, so that equal runs give equal sums.
+    dealt = learned.repartition(_SUMS, "part").sortWithinPartitions("part")
+    sums = sorted(dealt.mapInArrow(batches, "part long, n long, weights binary").collect())
+    n = sum(row.n for row in sums)
+    return n, sum(np.frombuffer(row.weights) for row in sums) / n if n else None
+
+
+def train_model(training: DataFrame, counts: np.ndarray, ranks: bytes) -> tuple[AttentionModel, int]:
+    """A model trained on every text of ``training`` (doc_id, text), whose ids occur ``counts`` times, and the ids it read.
+
+    In each round all partitions go on from the same weights, in smaller steps,
+    with their share of the round's texts; the next round starts from the mean of their weights.
+    """
+    model, read = AttentionModel.start(counts), 0
+    passes = int(np.clip(LEAST_IDS // max(1, counts.sum()), 1, MOST_PASSES))
+    for k in range(ROUNDS):
+        texts = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k)
+        n, mean = _summed(_learned(texts, model, ranks, passes, 0.02 / (1 + k)).checkpoint())
+        if n:
+            cuts = np.cumsum([value.size for value in model.weights.values()])[:-1]
+            parts = zip(model.weights.items(), np.split(mean.astype(np.float32), cuts))
+            model.weights = {name: part.reshape(value.shape) for (name, value), part in parts}
+            read += n
+    return model, read
+
+
 def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text), learning from ``training`` (doc_id, text).
 
@@ -345,16 +402,13 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None)
     shared_dir(docs.sparkSession)
     lines = read_ranks(ranks)
     counts = word_counts(training).checkpoint()
-    total, distinct, texts = counts.agg(F.sum("n"), F.count("*"), F.max(F.when(F.col("word") == F.lit(_END), F.col("n")))).first()
+    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     total, scale = total or 0, np.log10((total or 0) + SMOOTHING * (distinct + 1))
     frequent = {bytes(word): n for word, n in counts.where(F.col("n") * FREQUENT >= total).collect()} if total else {}
-    model = AttentionModel.start(_id_counts(counts, lines))
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < TRAINED_TEXTS / max(1, texts or 0) * 1_000_000
-    ids = _WordIds(lines)
-    model.train([ids.ids(words_of(text)) for (text,) in training.where(picked).select("text").collect()])
+    model, _ = train_model(training, _id_counts(counts, lines), lines)
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _WordIds(lines)
+        ids = _word_ids(lines)
         for batch in stream:
             for rows in _portions(batch.column(1)):
                 part = batch.slice(rows.start, rows.stop - rows.start)

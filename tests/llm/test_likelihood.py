@@ -53,6 +53,14 @@ def test_follows_many_ids():
     assert model.id_logs(np.concatenate(texts), np.full(50, 150)).mean() > -0.5
 
 
+def test_trains_on_all_texts(spark):
+    docs = spark.range(4000).selectExpr("if(id % 3 = 0, null, id) doc_id", "if(id % 3 = 0, 'one copy', concat('text ', id)) text").repartition(5)
+    ranks = likelihood.read_ranks(None)
+    counts = likelihood._id_counts(likelihood.word_counts(docs), ranks)
+    _, read = likelihood.train_model(docs, counts, ranks)
+    assert read == counts.sum()
+
+
 def test_repeated():
     found = likelihood.repeated(np.array([3, 1, 3, 3, 3, 0]), np.array([4, 2]))
     assert np.allclose(found, [0, 0, 1 / 2, 2 / 3, 0, 0])
