@@ -4,9 +4,8 @@ A text is its words, A-Z taken as a-z, then an end.  Each word is written in
 subword ids of a public vocabulary.  The model reads overlapping windows of
 ids with masked attention and predicts each next id in two steps, its class
 and its place in the class; only the rarest ids share a place, by their
-frequency.  Every id is scored once, in the first window that reaches it.  A
-word's probability is that of its ids, mixed with its frequency in training and
-its share of the text so far.
+frequency.  Every id is scored once, in the first window that reaches it, and
+a text's score is the sum over its ids.
 
 Counts and attention weights are learned from all training texts.  Partitions
 train on their texts in numpy, and the mean of their weights is where all go on.
@@ -45,8 +44,6 @@ WIDTH = 16
 #: The most frequent ids have a class each.  The others are dealt to shared classes, whose members
 #: are told apart by a second choice; only the rarest ids of a class are one member together.
 OWN_CLASSES, SHARED_CLASSES, MEMBERS = 80, 16, 64
-#: Weights of the ids, the frequency and the text so far in a word's probability.
-BY_IDS, BY_FREQUENCY, BY_TEXT = 0.1, 0.8, 0.1
 _END = b" "  # no word holds a blank
 _NEVER = -1e4  # logit of a member that no id has
 _BATCH_WINDOWS = 128
@@ -223,20 +220,6 @@ class AttentionModel:
         return np.concatenate(found) + self.shares[ids]
 
 
-    def word_chances(self, codes: np.ndarray, sizes: np.ndarray, packed: list[bytes]) -> np.ndarray:
-        """Probability of every word of texts of ``sizes`` words, as the product of those of its ids.
-
-        A word is given by its place in ``packed``, which holds each word's ids.
-        """
-        lengths = np.fromiter((len(ids) // 2 for ids in packed), np.int64, len(packed))
-        first = (np.cumsum(lengths) - lengths)[codes]
-        lengths = lengths[codes]
-        starts = np.cumsum(lengths) - lengths
-        ids = np.frombuffer(b"".join(packed), np.uint16).take(np.arange(lengths.sum()) + np.repeat(first - starts, lengths))
-        logs = self.id_logs(ids, np.add.reduceat(lengths, np.cumsum(sizes) - sizes))
-        return np.exp(np.add.reduceat(logs, starts))
-
-
 def _gathered(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     """Texts in portions of about ``_PORTION_IDS`` ids."""
     portion, size = [], 0
@@ -274,17 +257,6 @@ def windows(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return cut_windows(classes, *window_starts(sizes))
 
 
-def repeated(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each word of texts of ``sizes`` words its share among the words before it in its text."""
-    texts, places = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(codes))
-    keys = texts * (codes.max(initial=0) + 1) + codes
-    order = np.argsort(keys, kind="stable")
-    first = np.append(True, np.diff(keys[order]) != 0)[: len(keys)]
-    before = np.empty(len(codes))
-    before[order] = places - np.maximum.accumulate(np.where(first, places, 0))
-    return before / np.maximum(1, places - np.repeat(np.cumsum(sizes) - sizes, sizes))
-
-
 class _Codes(dict):
     """Numbers words in the order of their first use."""
 
@@ -417,38 +389,32 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None)
                 starts, numbers = np.cumsum(sizes) - sizes, _Codes()
                 codes = np.fromiter((numbers[word] for text in texts for word in text), np.int64, sizes.sum())
                 words = list(numbers)
-                chances = BY_IDS * model.word_chances(codes, sizes, [ids[word] for word in words]) + BY_TEXT * repeated(codes, sizes)
+                packed = [ids.ids(text) for text in texts]
+                lengths = np.array([len(text) for text in packed])
+                score = np.add.reduceat(model.id_logs(np.concatenate(packed), lengths), np.cumsum(lengths) - lengths) / np.log(10)
                 n = np.fromiter((frequent.get(word, 0) for word in words), float, len(words))
                 base, known = (np.log10(n + SMOOTHING) - scale)[codes], (n > 0)[codes]
-                mixed = np.log10(chances + BY_FREQUENCY * 10**base)
-                rare = np.flatnonzero(~known)
-                others = pa.StructArray.from_arrays(
-                    [pa.array(words, pa.binary()).take(pa.array(codes[rare])), pa.array(chances[rare])], ["word", "chance"]
-                )
+                others = pa.array(words, pa.binary()).take(pa.array(codes[~known]))
                 ends = np.append(0, np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64)))
-                sums = [np.add.reduceat(np.where(known, value, 0.0), starts) for value in (known, base, mixed)]
-                columns = [pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+                sums = [np.add.reduceat(np.where(known, value, 0.0), starts) for value in (known, base)]
+                columns = [pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(score)]
                 others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns, others], ["doc_id", "n_tokens", "known", "base", "score", "others"])
 
-    schema = "doc_id long, n_tokens long, known long, base double, score double, others array<struct<word:binary,chance:double>>"
+    schema = "doc_id long, n_tokens long, known long, base double, score double, others array<binary>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, schema)
     scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rare = counts.where(F.col("n") * FREQUENT < total)
     log = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - float(scale)
-    others = scored.select("row", F.inline("others")).join(rare, "word", "left").select("row", "n", "chance", log.alias("log"))
-    others = others.groupBy("row").agg(
-        F.count("n").alias("more_known"),
-        F.sum("log").alias("more_base"),
-        F.sum(F.log10(F.col("chance") + BY_FREQUENCY * F.pow(F.lit(10.0), "log"))).alias("more_score"),
-    )
+    others = scored.select("row", F.explode("others").alias("word")).join(rare, "word", "left").select("row", "n", log.alias("log"))
+    others = others.groupBy("row").agg(F.count("n").alias("more_known"), F.sum("log").alias("more_base"))
     return scored.join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
+        "score",
     )
 
 

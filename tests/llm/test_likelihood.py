@@ -53,6 +53,14 @@ def test_follows_many_ids():
     assert model.id_logs(np.concatenate(texts), np.full(50, 150)).mean() > -0.5
 
 
+def test_score_is_of_attention(spark):
+    """A made-up text that goes round 40 words is far likelier than its words' frequencies."""
+    words = [a + b for a in "bcdfghkl" for b in "aeiou"]
+    docs = spark.createDataFrame([(n, " ".join((words[n % 40 :] + words[: n % 40]) * 5)) for n in range(400)], "doc_id long, text string").coalesce(1)
+    rows = likelihood.score_texts(docs, docs).collect()
+    assert sum(row.score for row in rows) > 0.3 * sum(row.base_score for row in rows)
+
+
 def test_trains_on_all_texts(spark):
     docs = spark.range(4000).selectExpr("if(id % 3 = 0, null, id) doc_id", "if(id % 3 = 0, 'one copy', concat('text ', id)) text").repartition(5)
     ranks = likelihood.read_ranks(None)
@@ -61,11 +69,6 @@ def test_trains_on_all_texts(spark):
     assert read == counts.sum()
 
 
-def test_repeated():
-    found = likelihood.repeated(np.array([3, 1, 3, 3, 3, 0]), np.array([4, 2]))
-    assert np.allclose(found, [0, 0, 1 / 2, 2 / 3, 0, 0])
-
-
 def test_documents(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT", 500)  # so that many words take the way of rare ones
     rows = likelihood.document_likelihoods(spark, sf_dir).collect()
