@@ -171,12 +171,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
+    """``docs`` with one row of each group of near copies: the one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    Of rows with the same doc_id one stays, and one without a doc_id only if its whole group has none.
     """
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    shared_dir(docs.sparkSession)
+    key = max(docs.columns, key=len) + "_row"  # a name that no column has
+    rows = docs.withColumn(key, F.monotonically_increasing_id()).checkpoint()
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(key), "component_id").join(rows.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[key].alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

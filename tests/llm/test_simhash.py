@@ -70,6 +70,14 @@ def test_groups(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Also where rows are repeated, have no doc_id, or share one with another text."""
+    a, b, c = ("one two three four", "five six seven eight", "nine ten eleven twelve")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (2, c), (5, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(b, None), (c, 2), (a, 1)]
+
+
 def test_large_bucket_is_split(spark, monkeypatch):
     """Codes of one large bucket meet though they lie in different chunks."""
     monkeypatch.setattr(simhash, "CHUNK", 16)
