@@ -18,16 +18,17 @@ STATUSES = ["cancelled", "error", "ok"]
 
 OUTCOME_CROSSTAB_DUCKDB_SQL = "SELECT kind AS kind_status, " + ", ".join(
     f"count(*) FILTER (WHERE status = '{s}') AS {s}" for s in STATUSES
-) + " FROM (SELECT DISTINCT * FROM statements) GROUP BY kind"
+) + f", count(*) FILTER (WHERE status IS NULL OR status NOT IN {tuple(STATUSES)}) AS other" + " FROM (SELECT DISTINCT * FROM statements) GROUP BY kind"
 
 
 def outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statements counted by kind (rows) and status (columns)."""
-    table = load_unique(spark, data_dir, "statements").stat.crosstab("kind", "status")
+    """Statements counted by kind (rows) and status (columns); ``other`` has all further statuses and none."""
+    status = F.when(F.col("status").isin(STATUSES), F.col("status")).otherwise("other")
+    table = load_unique(spark, data_dir, "statements").withColumn("status", status).stat.crosstab("kind", "status")
     present = [c for c in table.columns if c != "kind_status"]
     return table.select(
         "kind_status",
-        *[(F.col(s) if s in present else F.lit(0)).cast("long").alias(s) for s in STATUSES],
+        *[(F.col(s) if s in present else F.lit(0)).cast("long").alias(s) for s in [*STATUSES, "other"]],
     )
 
 

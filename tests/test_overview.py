@@ -9,6 +9,16 @@ def test_outcome_crosstab(spark, sf_dir):
     assert_same(ov.outcome_crosstab(spark, sf_dir), sf_dir, ov.OUTCOME_CROSSTAB_DUCKDB_SQL)
 
 
+def test_outcome_crosstab_counts_every_status(spark, sf_dir, tmp_path):
+    """With made-up statuses and some missing ones."""
+    stmts = spark.read.parquet(f"{sf_dir}/statements.parquet")
+    changed = stmts.selectExpr("* except (status)", "CASE WHEN rows_out % 5 = 0 THEN 'queued' WHEN rows_out % 5 > 1 THEN status END AS status")
+    changed.write.parquet(f"{tmp_path}/statements.parquet")
+    rows = ov.outcome_crosstab(spark, str(tmp_path)).collect()
+    assert sum(r.other for r in rows) > 0
+    assert sum(sum(r[1:]) for r in rows) == changed.distinct().count()
+
+
 def test_connection_bookends(spark, sf_dir):
     assert_same(ov.connection_bookends(spark, sf_dir), sf_dir, ov.CONNECTION_BOOKENDS_DUCKDB_SQL)
 
