@@ -8,6 +8,11 @@ Elements outside any label only frame the page.
 #: Articles are mostly paragraphs, with some headings and lists.
 MORE = "<p>The story goes on for a while.</p>" * 8 + "<h2>What next</h2><ul><li>Wait and see</li><li>Ask again</li></ul>"
 
+#: Regions that some pages place within the article.
+SKIPPED = """<header label="other"><p>Skip</p></header><aside label="other"><p>Skates</p></aside><form label="other"><p>Name</p></form>
+    <div class="newsletter" label="other"><p>Letters</p></div><div class="ad" label="other">Boots</div><nav label="other"><a href="/2">Next</a></nav>
+    <section class="comments" label="other"><p>Cold!</p></section><footer label="other"><p>By the lake</p></footer>"""
+
 PAGES = [
     f"""<html><head label="other"><title>Rain</title></head><body>
     <nav label="other"><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav>
@@ -59,4 +64,13 @@ PAGES = [
     <div class="share" label="other"><a href="/s">Share</a></div><div class="tags" label="other"><a href="/i">Ice</a></div>
     <div class="ad" label="other">Boots</div><section class="comments" label="other"><p>Cold!</p></section>
     <nav label="other"><a href="/2">Next</a></nav><footer label="other"><p>By the lake</p></footer></article></body></html>""",
+    f"""<html><body><article label="main"><p>The lake froze.</p>{SKIPPED}</article></body></html>""",
+    f"""<html><body><main label="main"><h1>Frost</h1><p>The lake froze.</p>{SKIPPED}</main></body></html>""",
+    f"""<html><body><div class="post content" label="main"><p>The lake froze.</p>{SKIPPED}</div></body></html>""",
+    f"""<html><body label="main"><h1>Frost</h1><p>The lake froze.</p>{SKIPPED}</body></html>""",
+    """<html><head label="other"><title>Wind</title></head><body label="main"><p>One line on wind.</p></body></html>""",
+    """<html><body label="main"><div><p>One line on wind.</p></div></body></html>""",
+    """<html><body label="main">One line on wind.</body></html>""",
+    """<h1 label="main">Hail</h1><p label="main">It was loud.</p>""",
+    """<p label="main">A short note.</p>""",
 ]

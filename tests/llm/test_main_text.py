@@ -20,6 +20,9 @@ MODEL = main_text.train()
         (None, ""),
         ("", ""),
         ("<p", ""),
+        ("<p>Only one paragraph.</p>", "Only one paragraph."),
+        ("<h1>Head</h1><p>One.</p><p>Two.</p>", "Head\nOne.\nTwo."),
+        ("<html><head><title>T</title></head><body><p>Only one.</p></body></html>", "Only one."),
         (
             "<body><div class='topnav menu'><a href=/>Home</a></div><div id=content class='post'><h1>Caf&eacute;&nbsp;life</h1>"
             "<p>One <b>bold</b>\n\n word<br>here<p>Two &lt;3 <a href=/x>linked</a> end.<script>var x='<p>no</p>'</script>"
