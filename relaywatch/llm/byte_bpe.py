@@ -18,8 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,40 +31,40 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, words, numbers and signs with their leading blank, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A word with its leading blanks.  No piece reaches from a word into the blanks after
-#: it, so these stretches can be cut into pieces one by one, and remembered.
-STRETCHES = re.compile(r"[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
-#: Stretches whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_STRETCHES = 300_000
-#: Longer ones are encoded each time, so that the memory stays small.
+#: Bytes of memory for each of the two halves of what a Python worker remembers.
+REMEMBERED_BYTES = 48_000_000
+#: What an entry takes besides its characters and ids.
+_ENTRY_BYTES = 200
+#: Longer pieces are encoded each time.
 REMEMBERED_CHARS = 64
 
 
 class _Remembered(dict):
-    """Packed ids by stretch or piece, encoded when first asked for."""
+    """Packed ids by piece, encoded when first asked for.
 
-    def __init__(self, codec: ByteBPE):
+    When full it becomes the older half, whose entries return when they are
+    asked for again; those that were not asked for since are forgotten.
+    """
+
+    def __init__(self, encode_piece: Callable[[bytes], bytes]):
         super().__init__()
-        self.codec = codec
-
-    def __missing__(self, stretch: str) -> bytes:
-        pieces = self.codec.pieces(stretch)
-        if len(pieces) == 1:
-            ids = self.codec.encode_piece(stretch.encode())
-        else:
-            ids = b"".join([self[piece] for piece in pieces])
-        if len(stretch) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_STRETCHES:
+        self.encode_piece, self.older, self.free = encode_piece, {}, REMEMBERED_BYTES
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode_piece(piece.encode())
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = ids
+            self.free -= _ENTRY_BYTES + len(piece) + len(ids)
+            if self.free < 0:
+                self.older, self.free = dict(self), REMEMBERED_BYTES
                 self.clear()
-            self[stretch] = ids
         return ids
 
 
 class ByteBPE:
-    """Encoder and decoder for one rank file and split pattern.
-
-    The pattern must cover every text, and no match may hold a blank after a non-blank.
-    """
+    """Encoder and decoder for one rank file and split pattern, which must cover every text."""
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
@@ -73,11 +72,11 @@ class ByteBPE:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self.pieces = regex.compile(pattern).findall
-        self.ids_of = _Remembered(self)
+        self.ids_of = _Remembered(self.encode_piece)
 
     def encode(self, text: str) -> bytes:
         """Packed token ids of ``text``."""
-        return b"".join(map(self.ids_of.__getitem__, STRETCHES.findall(text)))
+        return b"".join(map(self.ids_of.__getitem__, self.pieces(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
@@ -146,35 +145,50 @@ def read_ranks(path: str | None = None) -> bytes:
         return lines.read()
 
 
-def _with_column(df: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """``df`` with binary column ``target`` made from ``source`` by ``convert()``, batch by batch."""
-    df = df.drop(target)
+def _with_columns(df: DataFrame, source: str, targets: list[str], convert: Callable[[], Callable]) -> DataFrame:
+    """``df`` with binary columns ``targets`` made from ``source``, batch by batch.
+
+    ``convert()`` gives the function from a value to the new columns' values.
+    """
+    df = df.drop(*targets)
     at = df.columns.index(source)
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = convert()
         for batch in stream:
-            made = pa.array((each(value.as_py()) for value in batch.column(at)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
+            rows = [each(value.as_py()) for value in batch.column(at)]
+            made = [pa.array([row[i] for row in rows], pa.binary()) for i in range(len(targets))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *targets])
 
-    return df.mapInArrow(batches, StructType([*df.schema, StructField(target, BinaryType())]))
+    return df.mapInArrow(batches, StructType([*df.schema, *(StructField(name, BinaryType()) for name in targets)]))
 
 
 def encode_texts(
-    df: DataFrame, text: str = "text", ids: str = "token_ids", ranks: str | None = None, pattern: str = SPLIT_PATTERN
+    df: DataFrame,
+    text: str = "text",
+    ids: str = "token_ids",
+    decoded: str | None = None,
+    ranks: str | None = None,
+    pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """``df`` with the packed token ids of column ``text`` in column ``ids``.
 
-    A null or empty text has no tokens (empty ids).  An existing column
-    ``ids`` is replaced; all other columns are kept.
+    If ``decoded`` is named, it gets the bytes that the ids decode to.  A null
+    or empty text has no tokens (empty ids).  Existing columns of these names
+    are replaced; all other columns are kept.
     """
     lines = read_ranks(ranks)
 
     def convert():
-        encode = _codec(lines, pattern).encode
-        return lambda value: encode(value or "")
+        codec = _codec(lines, pattern)
+
+        def both(value: str | None) -> tuple[bytes, ...]:
+            packed = codec.encode(value or "")
+            return (packed, codec.decode(packed)) if decoded else (packed,)
+
+        return both
 
-    return _with_column(df, text, ids, convert)
+    return _with_columns(df, text, [ids, decoded] if decoded else [ids], convert)
 
 
 def decode_ids(
@@ -185,14 +199,14 @@ def decode_ids(
 
     def convert():
         decode = _codec(lines, SPLIT_PATTERN).decode
-        return lambda value: decode(value or b"")
+        return lambda value: (decode(value or b""),)
 
-    return _with_column(df, ids, decoded, convert)
+    return _with_columns(df, ids, [decoded], convert)
 
 
 def encode_corpus(docs: DataFrame) -> DataFrame:
     """Per document its token ids, their number, and digests of the ids and of the decoded bytes."""
-    encoded = decode_ids(encode_texts(docs.select("doc_id", "text")).select("doc_id", "token_ids"))
+    encoded = encode_texts(docs.select("doc_id", "text"), decoded="decoded")
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -56,3 +56,11 @@ def test_other_columns_stay(spark):
     encoded = byte_bpe.encode_texts(df)
     assert encoded.columns == ["doc_id", "text", "token_ids"]
     assert ids(encoded.first().token_ids) == TIKTOKEN.encode_ordinary("one two")
+
+
+def test_full_memory(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 1000)
+    codec = byte_bpe.ByteBPE(byte_bpe.read_ranks())
+    text = "thereand thenthe oneson thereand blees eranes thenthe thereand " * 20
+    assert ids(codec.encode(text)) == TIKTOKEN.encode_ordinary(text)
+    assert len(codec.ids_of) + len(codec.ids_of.older) <= 10
