@@ -40,7 +40,7 @@ LENGTH = 400
 #: Bytes of the grams that anchors are chosen from; a power of two.
 GRAM = 32
 BLOCK = 8
-MOST_STRETCHES = 8192
+MOST_STRETCHES = 1024
 #: Bytes of text whose anchors are chosen, or that are sorted, together.
 CHUNK = 1 << 18
 SORTED = 1 << 21

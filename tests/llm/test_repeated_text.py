@@ -61,7 +61,7 @@ def made_up_texts() -> list[str | None]:
     return [*texts, own + text(20) + own]
 
 
-@pytest.mark.parametrize("most, chunk", [(8192, 1 << 18), (3, 1500)])
+@pytest.mark.parametrize("most, chunk", [(1024, 1 << 18), (3, 1500)])
 def test_documents(spark, monkeypatch, most, chunk):
     monkeypatch.setattr(repeated_text, "MOST_STRETCHES", most)
     monkeypatch.setattr(repeated_text, "CHUNK", chunk)
