@@ -68,7 +68,7 @@ def test_audit(spark):
         (4, None, "en"), (5, "", "de"), (6, "ALL CAPITALS", "de"), (7, repeated, "de"), (8, long_text + " 100%", "en"),
         (9, " É 𝒳" * 4, "en"), (10, repeated.upper() + "|", "en"), (11, long_text + "\x1cx\x0bX", "de"),
         (0, repeated, "en"), (12, "many words " * 40_000, "en"),
-    ]
+    ]
     labels = [(1, 1, 0), (2, 1, 0), (2, 0, 1), (5, 0, 1), (8, 1, 1), (99, 1, 1), (None, 1, 1), (7, None, None)]
     frame = spark.createDataFrame([(*doc, "x", 7) for doc in docs], DOCS)
     found = filter_audit.audit(frame, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()

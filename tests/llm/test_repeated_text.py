@@ -83,7 +83,7 @@ def test_repeated_rows(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x")], "doc_id long, text string")
     assert [(row.doc_id, bytes(row.kept)) for row in repeated_text.remove_repeats(docs).orderBy("doc_id").collect()] == [
         (None, b"x"), (1, b""), (1, b"")
-    ]
+    ]
 
 
 def test_long_texts_are_cut_with_overlap(monkeypatch):
