@@ -39,11 +39,15 @@ def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_tags(spark: SparkSession, data_dir: str, support: float = 0.05) -> DataFrame:
-    """Tags carried by at least ``support`` of all tag uses (a superset: the
-    one-pass frequent-items sketch may add a few rarer tags, never drops one)."""
+    """Tags that make up at least ``support`` of all tag uses.
+
+    A one-pass sketch names the few that may; only those are counted exactly.
+    """
     tags = load_unique(spark, data_dir, "session_requests").select(F.explode("tags").alias("tag"))
-    found = tags.stat.freqItems(["tag"], support)
-    return found.select(F.explode("tag_freqItems").alias("tag"))
+    candidates = tags.stat.freqItems(["tag"], support).select(F.explode("tag_freqItems").alias("candidate"))
+    least = F.lit(support * tags.count())
+    counts = tags.join(F.broadcast(candidates), F.col("tag").eqNullSafe(F.col("candidate"))).groupBy("tag").count()
+    return counts.where(F.col("count") >= least).select("tag")
 
 
 REVIEW_FRACTIONS = {"python_bridge": 0.05, "jvm_plugin": 0.2}

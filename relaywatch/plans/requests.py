@@ -7,13 +7,14 @@ aggregate over built-in expressions, so it runs inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relaywatch.functions import udfs
 from relaywatch.functions.text import strip_ws
 from relaywatch.functions.timecols import utc_date, utc_hour_of_day
+from relaywatch.operators.islands import islands
 from relaywatch.sources.tables import load, load_unique
 
 # Builder defaults for options a request leaves unset.
@@ -309,29 +310,18 @@ FROM b GROUP BY owner_id, app_id, cluster_id, burst HAVING count(*) >= 3
 def retry_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 60, min_size: int = 3) -> DataFrame:
     """Bursts of requests for the same owner, app and cluster, each within a gap of the last."""
     keys = ["owner_id", "app_id", "cluster_id"]
-    reqs = (
-        _requests(spark, data_dir)
-        .where(F.col("app_id").isNotNull() & F.col("cluster_id").isNotNull())
-        .select(*keys, "request_id", "requested_at")
-    )
-    w = Window.partitionBy(*keys).orderBy("requested_at", "request_id")
-    t = F.unix_micros("requested_at")
-    new_burst = F.when(
-        F.lag(t).over(w).isNull() | (t - F.lag(t).over(w) > gap_seconds * 1_000_000), 1
-    ).otherwise(0)
-    marked = reqs.withColumn("_new", new_burst).withColumn(
-        "_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    at = F.unix_micros("requested_at")
+    requests = _requests(spark, data_dir).where(F.col("app_id").isNotNull() & F.col("cluster_id").isNotNull())
+    requests = requests.select(
+        *keys, at.alias("start"), at.alias("end"), F.lit(1).alias("n_requests"), F.struct("requested_at", "request_id").alias("first")
     )
-    return (
-        marked.groupBy(*keys, "_burst")
-        .agg(
-            F.min("requested_at").alias("burst_start"),
-            F.max("requested_at").alias("burst_end"),
-            F.count(F.lit(1)).alias("n_requests"),
-            F.min_by("request_id", F.struct("requested_at", "request_id")).alias("first_request_id"),
-        )
-        .where(F.col("n_requests") >= min_size)
-        .drop("_burst")
+    bursts = islands(requests, keys, gap_seconds, {"n_requests": F.sum("n_requests"), "first": F.min("first")})
+    return bursts.where(F.col("n_requests") >= min_size).select(
+        *keys,
+        F.timestamp_micros("start").alias("burst_start"),
+        F.timestamp_micros("end").alias("burst_end"),
+        "n_requests",
+        F.col("first.request_id").alias("first_request_id"),
     )
 
 

@@ -21,6 +21,7 @@ from relaywatch.plans.requests import (
     DEFAULT_SCHEME,
     DEFAULT_USE_JAVA,
 )
+from relaywatch.session import shared_dir
 from relaywatch.sources.tables import load, load_unique, register_views
 
 CUSTOM_OPTIONS_DUCKDB_SQL = """
@@ -187,7 +188,9 @@ def leaked_token_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token leaked in a statement, the sessions admitted with it after its first leak."""
     submitted = load_unique(spark, data_dir, "statements", ["submitted_at"])
     leaks = token_leaks(spark, data_dir).join(submitted, "stmt_id")
-    leaks = leaks.groupBy("token_sha256").agg(F.min("submitted_at").alias("first_leak_at"))
+    # The few leaked tokens are used twice below; the search for them runs once.
+    shared_dir(spark)
+    leaks = leaks.groupBy("token_sha256").agg(F.min("submitted_at").alias("first_leak_at")).checkpoint()
     admitted = resolved_requests(spark, data_dir).where(F.col("status") == "ok")
     uses = admitted.select(
         F.sha2(strip_ws(F.col("token")), 256).alias("token_sha256"), "requested_at", "request_id", "owner_id", "cluster_id"

@@ -4,8 +4,7 @@ Aggregations whose rows change as data arrives run in update mode into a
 changelog: each micro-batch's changed rows are written to their own
 ``batch=<id>`` folder with overwrite, so a batch replayed after a failure
 rewrites the same folder instead of adding copies.  The current result is,
-per key, the row from the latest batch (dropping keys whose latest row is a
-retraction).  Appending queries use the file sink, whose commit log makes
+per key, the row from the latest batch.  Appending queries use the file sink, whose commit log makes
 output exactly-once across restarts.
 """
 
@@ -51,27 +50,22 @@ def run_changelog(stream: DataFrame, folder: str) -> None:
     query.awaitTermination()
 
 
-def read_changelog(spark: SparkSession, folder: str, schema, keys: list[str],
-                   retract: str | None = None) -> DataFrame:
-    """Current rows of a changelog: the latest row per key, retractions dropped."""
+def read_changelog(spark: SparkSession, folder: str, schema, keys: list[str]) -> DataFrame:
+    """Current rows of a changelog: the latest row per key."""
     cols = [f.name for f in schema.fields]
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     changes = spark.read.schema(with_batch).parquet(f"{folder}/changes")
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("_row")
     )
-    out = latest.select(*keys, "_row.*")
-    if retract:
-        out = out.where(~F.col(retract)).drop(retract)
-    return out
+    return latest.select(*keys, "_row.*")
 
 
-def run_to_table(spark: SparkSession, stream: DataFrame, job: str, keys: list[str],
-                 retract: str | None = None) -> DataFrame:
+def run_to_table(spark: SparkSession, stream: DataFrame, job: str, keys: list[str]) -> DataFrame:
     """Run an updating stream to completion and return its current result."""
     folder = run_dir(spark, job)
     run_changelog(stream, folder)
-    return read_changelog(spark, folder, stream.schema, keys, retract)
+    return read_changelog(spark, folder, stream.schema, keys)
 
 
 def run_append(stream: DataFrame, sink: str, checkpoint: str) -> None:

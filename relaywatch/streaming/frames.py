@@ -1,30 +1,28 @@
 """Streaming jobs over the frame log.
 
 Every job reads the log as a stream of Parquet files with the declared
-schema, keeps its state in a checkpoint under the shared folder, and runs
+schema, keeps its progress in a checkpoint under the shared folder, and runs
 until the available input is consumed (``availableNow``), after which the
 result is read back as a table.
 
-Frames arrive days late and files in any order, so event-time state is kept
-behind a generous watermark (``LATENESS``, well past the longest delay in
-the log); windows are updated in place through the changelog sink rather
-than emitted once in append mode, so no frame is dropped and windows still
-open at the end are reported.
+Frames arrive days late and files in any order.  Windows are therefore updated
+in place through the changelog sink rather than emitted once in append mode,
+and runs and repeats are settled among what the batches have written, so no
+frame is dropped and none has to be remembered by the stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from relaywatch.functions.timecols import utc_date
 from relaywatch.operators.broadcast import bounded_broadcast
 from relaywatch.session import run_dir
 from relaywatch.sources.tables import SCHEMAS, load
-from relaywatch.streaming.changelog import frame_stream, read_changelog, run_append, run_changelog, run_to_table
-from relaywatch.streaming.runs import activity_runs
+from relaywatch.streaming.changelog import frame_stream, run_append, run_to_table
+from relaywatch.streaming.runs import collect_runs, read_runs
 
-LATENESS = "30 days"
 FRAME_SCHEMA = SCHEMAS["tunnel_frames"]
 
 # Reference SQL: the batch answers the streams must reach once input is consumed.
@@ -74,26 +72,30 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- file sink
 
 
-def ingest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames appended to a checkpointed Parquet sink, stopped and restarted.
-
-    The first run stops after one micro-batch; the restart resumes from the
-    checkpoint and consumes the rest.  The file sink's commit log makes each
-    batch's files visible exactly once, so the restart writes no row twice.
-    """
-    folder = run_dir(spark, "frames-ingest")
-    sink, checkpoint = f"{folder}/sink", f"{folder}/checkpoint"
+def ingest_one_batch(frames: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append the next micro-batch of ``frames`` to a Parquet sink, then stop with the rest unread."""
     query = (
-        _frames(spark, data_dir)
-        .writeStream.format("parquet")
+        frames.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime="0 seconds")
+        .trigger(processingTime="1 day")  # the first batch starts at once, the next one a day later
         .start()
     )
     while query.lastProgress is None and query.isActive:
         query.awaitTermination(0.2)
     query.stop()
+
+
+def ingest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames appended to a checkpointed Parquet sink, stopped and restarted.
+
+    The first run stops after one file; the restart resumes from the
+    checkpoint and consumes the rest.  The file sink's commit log makes each
+    batch's files visible exactly once, so the restart writes no row twice.
+    """
+    folder = run_dir(spark, "frames-ingest")
+    sink, checkpoint = f"{folder}/sink", f"{folder}/checkpoint"
+    ingest_one_batch(frame_stream(spark, data_dir, FRAME_SCHEMA, files_per_trigger=1), sink, checkpoint)
     run_append(_frames(spark, data_dir), sink, checkpoint)
     return spark.read.schema(FRAME_SCHEMA).parquet(sink)
 
@@ -157,53 +159,48 @@ def late_dropping_hourly_counts(spark: SparkSession, data_dir: str, delay: str =
 # ------------------------------------------------------------------ dedup
 
 
-def deduplicated_frames(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
-    """The stream with repeated (conn_id, seq) dropped, state bounded by ``delay``.
+def append_new_frames(frames: DataFrame, batch: int, folder: str) -> None:
+    """Add the frames of one micro-batch that earlier ones did not have to the table in ``folder``.
 
-    A repeat carries its original's ``arrived_at``, so the watermark is on
-    ``arrived_at`` and each key is remembered only until the watermark passes
-    it by ``delay``.  The file sink and checkpointed state make restarts add
-    no repeats.
+    A repeat carries its original's ``arrived_at``, so a batch is compared
+    only with the arrival days it touches.  What a batch writes lies under its
+    number and is replaced if the batch is delivered again.
     """
-    folder = run_dir(spark, "stream-dedup")
-    stream = (
-        _frames(spark, data_dir)
-        .withWatermark("arrived_at", delay)
-        .dropDuplicatesWithinWatermark(["conn_id", "seq"])
-    )
-    run_append(stream, f"{folder}/sink", f"{folder}/checkpoint")
-    run_append(
-        _frames(spark, data_dir).withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["conn_id", "seq"]),
-        f"{folder}/sink",
-        f"{folder}/checkpoint",
+    spark = frames.sparkSession
+    fresh = frames.withColumn("arrival_day", utc_date(F.col("arrived_at"))).distinct()
+    if batch:
+        days = [row.arrival_day for row in fresh.select("arrival_day").distinct().collect()]
+        stored = spark.read.schema("conn_id bigint, seq bigint, batch bigint, arrival_day date").parquet(f"{folder}/frames")
+        stored = stored.where((F.col("batch") < batch) & F.col("arrival_day").isin(days))
+        fresh = fresh.join(stored, ["conn_id", "seq", "arrival_day"], "left_anti")
+    fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{folder}/frames/batch={batch}")
+
+
+def deduplicate(frames: DataFrame, folder: str) -> DataFrame:
+    """All frames that a stream has available, each once, as stored in ``folder`` by this and earlier calls."""
+    query = (
+        frames.writeStream.foreachBatch(lambda batch, number: append_new_frames(batch, number, folder))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    return spark.read.schema(FRAME_SCHEMA).parquet(f"{folder}/sink")
+    query.awaitTermination()
+    return frames.sparkSession.read.schema(FRAME_SCHEMA).parquet(f"{folder}/frames").select(FRAME_SCHEMA.names)
 
 
-# ------------------------------------------------------------------- runs
+def deduplicated_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frame log read as a stream, with repeated frames dropped."""
+    return deduplicate(_frames(spark, data_dir), run_dir(spark, "stream-dedup"))
 
-RUN_CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.LongType()),
-        T.StructField("run_start", T.LongType()),
-        T.StructField("run_end", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("m1", T.LongType()),
-        T.StructField("m2", T.LongType()),
-        T.StructField("retract", T.BooleanType()),
-    ]
-)
+
+# ------------------------------------------------------------------- runs
 
 
 def _runs(spark: SparkSession, data_dir: str, job: str, gap_seconds: int, m1, m2) -> DataFrame:
-    events = (
-        _frames(spark, data_dir)
-        .withWatermark("ts", LATENESS)
-        .select(F.col("conn_id").alias("key"), "ts", m1.alias("m1"), m2.alias("m2"))
-    )
     folder = run_dir(spark, job)
-    run_changelog(activity_runs(events, gap_seconds), folder)
-    return read_changelog(spark, folder, RUN_CHANGE_SCHEMA, ["key", "run_start"], retract="retract")
+    events = _frames(spark, data_dir).select(F.col("conn_id").alias("key"), "ts", m1.alias("m1"), m2.alias("m2"))
+    collect_runs(events, gap_seconds, folder)
+    return read_runs(spark, folder, gap_seconds)
 
 
 def activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
@@ -211,8 +208,8 @@ def activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 300
     runs = _runs(spark, data_dir, "stream-sessions", gap_seconds, F.col("n_bytes"), F.lit(0))
     return runs.select(
         F.col("key").alias("conn_id"),
-        F.timestamp_micros("run_start").alias("session_start"),
-        F.timestamp_micros(F.col("run_end") + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
+        F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros(F.col("end") + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
         F.col("n").alias("n_frames"),
         F.col("m1").alias("bytes"),
     )
@@ -226,8 +223,8 @@ def idle_run_summaries(spark: SparkSession, data_dir: str, idle_seconds: int = 1
     runs = _runs(spark, data_dir, "stream-runs", idle_seconds, up, down)
     return runs.select(
         F.col("key").alias("conn_id"),
-        F.timestamp_micros("run_start").alias("run_start"),
-        F.timestamp_micros("run_end").alias("run_end"),
+        F.timestamp_micros("start").alias("run_start"),
+        F.timestamp_micros("end").alias("run_end"),
         F.col("n").alias("n_frames"),
         F.col("m1").alias("bytes_up"),
         F.col("m2").alias("bytes_down"),

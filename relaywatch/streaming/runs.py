@@ -1,149 +1,46 @@
-"""Activity runs per key from an event stream, with out-of-order events.
+"""Runs of a key's events that follow each other closely, kept while events stream in.
 
-A run is a maximal set of a key's events in which each event comes at most
-``gap`` after the previous one.  Events arrive in any order, so the state
-keeps every key's open runs; each batch merges the new events into them (a
-late event may extend a run or bridge two), emits the runs that changed and
-retracts runs that were merged away.
-
-Keys are grouped into ``buckets`` hash buckets and one state function call
-handles a whole bucket with vectorized pandas, which amortizes the
-per-group cost of the Python state API over many keys.  Runs that can no
-longer change (their end plus the gap is behind the watermark) leave the
-state key by key, and an event-time timeout clears a bucket once all of its
-runs are final, so the state stays bounded by the watermark horizon.
+A run ends when ``gap`` passes without an event.  Events come in any order and
+any number of batches, so each batch only adds the runs among its own events
+to a table, under its number; a batch that is delivered again replaces them.
+Reading the table merges the parts of runs that several batches saw.  Nothing
+is dropped as late, and no state outlives a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-RUN_COLUMNS = ["key", "run_start", "run_end", "n", "m1", "m2"]
-STATE_SCHEMA = (
-    "keys array<bigint>, starts array<bigint>, ends array<bigint>, counts array<bigint>, "
-    "m1 array<bigint>, m2 array<bigint>"
-)
-OUTPUT_SCHEMA = (
-    "key bigint, run_start bigint, run_end bigint, n bigint, m1 bigint, m2 bigint, retract boolean"
-)
-DEFAULT_BUCKETS = 1024
-
-
-def merge_runs(runs: pd.DataFrame, gap: int) -> pd.DataFrame:
-    """Merge each key's runs whose distance is at most ``gap`` (vectorized)."""
-    if runs.empty:
-        return runs[RUN_COLUMNS]
-    r = runs.sort_values(["key", "run_start", "run_end"], kind="mergesort").reset_index(drop=True)
-    reach = r.groupby("key", sort=False)["run_end"].cummax()
-    prev_reach = reach.groupby(r["key"], sort=False).shift(1)
-    new_run = prev_reach.isna() | (r["run_start"] - prev_reach > gap)
-    run_id = new_run.cumsum()
-    merged = r.groupby(run_id, sort=False).agg(
-        key=("key", "first"),
-        run_start=("run_start", "min"),
-        run_end=("run_end", "max"),
-        n=("n", "sum"),
-        m1=("m1", "sum"),
-        m2=("m2", "sum"),
-    )
-    return merged.reset_index(drop=True)[RUN_COLUMNS].astype("int64")
 
+from relaywatch.operators.islands import join_close
 
-def _state_frame(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame({c: pd.Series(dtype="int64") for c in RUN_COLUMNS})
-    keys, starts, ends, counts, m1, m2 = state.get
-    return pd.DataFrame(
-        {"key": keys, "run_start": starts, "run_end": ends, "n": counts, "m1": m1, "m2": m2}, dtype="int64"
-    )
+_RUNS = "key bigint, start bigint, end bigint, n bigint, m1 bigint, m2 bigint"
 
 
-def run_updater(gap_us: int):
-    """The ``applyInPandasWithState`` function for runs separated by more than ``gap_us``."""
+def merge_runs(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join each key's parts (key, start, end, n, m1, m2) that lie at most the gap apart; times in microseconds."""
+    return join_close(parts, ["key"], gap_seconds, {name: F.sum(name) for name in ("n", "m1", "m2")})
 
-    def update(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = _state_frame(state)
-        events = pd.concat(list(batches), ignore_index=True)
-        fresh = pd.DataFrame(
-            {
-                "key": events["key"].to_numpy(dtype=np.int64),
-                "run_start": events["t"].to_numpy(dtype=np.int64),
-                "run_end": events["t"].to_numpy(dtype=np.int64),
-                "n": np.ones(len(events), dtype=np.int64),
-                "m1": events["m1"].to_numpy(dtype=np.int64),
-                "m2": events["m2"].to_numpy(dtype=np.int64),
-            }
-        )
-        runs = merge_runs(pd.concat([old, fresh], ignore_index=True), gap_us)
 
-        both = runs.merge(old, on=["key", "run_start"], how="outer", suffixes=("", "_old"), indicator=True)
-        changed = both[
-            (both["_merge"] == "left_only")
-            | (
-                (both["_merge"] == "both")
-                & (
-                    (both["run_end"] != both["run_end_old"])
-                    | (both["n"] != both["n_old"])
-                    | (both["m1"] != both["m1_old"])
-                    | (both["m2"] != both["m2_old"])
-                )
-            )
-        ]
-        gone = both[both["_merge"] == "right_only"]
-        out = pd.concat(
-            [
-                changed[RUN_COLUMNS].assign(retract=False),
-                pd.DataFrame(
-                    {
-                        "key": gone["key"],
-                        "run_start": gone["run_start"],
-                        "run_end": gone["run_end_old"],
-                        "n": gone["n_old"],
-                        "m1": gone["m1_old"],
-                        "m2": gone["m2_old"],
-                    }
-                ).assign(retract=True),
-            ],
-            ignore_index=True,
-        )
+def collect_runs(events: DataFrame, gap_seconds: int, folder: str) -> None:
+    """Add the runs of all events (key, ts, m1, m2) that a stream has available to the table in ``folder``."""
 
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        live = runs[runs["run_end"] + gap_us >= watermark_us]
-        if len(live):
-            state.update(tuple(live[c].tolist() for c in RUN_COLUMNS))
-            state.setTimeoutTimestamp(int((live["run_end"].max() + gap_us) // 1000 + 1))
-        else:
-            state.remove()
-        if len(out):
-            out[RUN_COLUMNS] = out[RUN_COLUMNS].astype("int64")
-            yield out
+    def write(batch: DataFrame, number: int) -> None:
+        at = F.unix_micros("ts")
+        sums = [F.sum(name).cast("long").alias(name) for name in ("m1", "m2")]
+        moments = batch.groupBy("key", at.alias("start")).agg(F.count(F.lit(1)).alias("n"), *sums)
+        parts = moments.select("key", "start", F.col("start").alias("end"), "n", "m1", "m2")
+        merge_runs(parts, gap_seconds).write.mode("overwrite").parquet(f"{folder}/runs/batch={number}")
 
-    return update
+    query = (
+        events.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
-def activity_runs(events: DataFrame, gap_seconds: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Run changes of a stream with columns ``key, ts, m1, m2`` (watermarked on ``ts``)."""
-    prepared = events.select(
-        "key",
-        "ts",
-        F.unix_micros("ts").alias("t"),
-        F.col("m1").cast("long"),
-        F.col("m2").cast("long"),
-        F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"),
-    )
-    return prepared.groupBy("bucket").applyInPandasWithState(
-        run_updater(gap_seconds * 1_000_000),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+def read_runs(spark: SparkSession, folder: str, gap_seconds: int) -> DataFrame:
+    """All runs so far, from the parts that the batches left in ``folder``."""
+    return merge_runs(spark.read.schema(_RUNS).parquet(f"{folder}/runs"), gap_seconds)

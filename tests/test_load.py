@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 
+from relaywatch.operators.islands import islands
 from relaywatch.operators.ranges import sums_between
 from relaywatch.operators.recent import over_recent
 from relaywatch.operators.running import running_totals
@@ -54,6 +55,22 @@ def test_over_recent(spark, bucket_seconds):
     assert set(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("bucket_seconds", [5, 16, 86_400])
+def test_islands(spark, bucket_seconds):
+    pick = random.Random(9)
+    events = sorted((pick.choice("aab"), pick.randrange(200)) for _ in range(90))
+    want, last = [], None
+    for key, at in events:
+        if last and last[0] == key and at - last[1] <= 4:
+            want[-1][2:] = [at, want[-1][3] + 1]
+        else:
+            want.append([key, at, at, 1])
+        last = key, at
+    rows = [(key, at * 1_000_000, at * 1_000_000, 1) for key, at in events]
+    found = islands(spark.createDataFrame(rows, "k string, start long, end long, n long"), ["k"], 4, {"n": F.sum("n")}, bucket_seconds)
+    assert sorted([row.k, row.start // 1_000_000, row.end // 1_000_000, row.n] for row in found.collect()) == want
+
+
 def test_running_totals(spark):
     rows = [(i * 7 % 101, i % 5) for i in range(101)]
     got = running_totals(spark.createDataFrame(rows, "place long, n long"), "place", "n").collect()

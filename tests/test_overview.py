@@ -33,13 +33,13 @@ def test_measure_summary(spark, sf_dir):
     assert lo <= float(rows["25%"].duration_ms) <= float(rows["50%"].duration_ms) <= float(rows["75%"].duration_ms) <= hi
 
 
-def test_frequent_tags_keep_every_frequent_tag(spark, sf_dir):
+def test_frequent_tags(spark, sf_dir):
     _, rows = duckdb_rows(sf_dir, "SELECT unnest(tags) FROM (SELECT DISTINCT request_id, tags FROM session_requests)")
     counts = Counter(r[0] for r in rows)
     total = len(rows)
     frequent = {t for t, c in counts.items() if c >= 0.05 * total}
     got = {r.tag for r in ov.frequent_tags(spark, sf_dir).collect()}
-    assert frequent and frequent <= got
+    assert frequent and frequent == got
 
 
 def test_review_sample_is_stratified(spark, sf_dir):

@@ -4,11 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from compare import assert_same
 from pyspark.sql import functions as F
 
 from relaywatch.streaming import frames as sf
-
-from compare import assert_same
+from relaywatch.streaming.changelog import frame_stream, run_append
+from relaywatch.streaming.runs import collect_runs, read_runs
 
 
 def test_file_sink_restart(spark, sf_dir):
@@ -56,8 +58,6 @@ def _stage(spark, batches):
 
 
 def test_late_data_dropped_behind_watermark(spark):
-    from relaywatch.streaming.changelog import frame_stream, run_append
-
     cases = [
         ([[(0, 10), (5, 0)], [(0, 20)], [(9, 0)]], {0: 2, 5: 1}),
         ([[(0, 10), (5, 0)], [(5, 30)], [(0, 20)], [(9, 0)]], {0: 1, 5: 2}),
@@ -78,23 +78,44 @@ def test_late_data_dropped_behind_watermark(spark):
 
 
 def test_late_frame_bridges_two_runs(spark):
-    from relaywatch.streaming.changelog import frame_stream, read_changelog, run_changelog
-    from relaywatch.streaming.runs import activity_runs
-
     # Batches: two runs 40 minutes apart, then a late frame between them, then a far frame.
     src = _stage(spark, [[(0, 0), (0, 40)], [(0, 20)], [(2, 0)], [(1, 10)]])
-    events = (
-        frame_stream(spark, src, sf.FRAME_SCHEMA, glob="batch*.parquet", files_per_trigger=1)
-        .withWatermark("ts", sf.LATENESS)
-        .select(F.col("conn_id").alias("key"), "ts", F.col("n_bytes").alias("m1"), F.lit(0).alias("m2"))
-    )
+    events = frame_stream(spark, src, sf.FRAME_SCHEMA, glob="batch*.parquet", files_per_trigger=1)
+    events = events.select(F.col("conn_id").alias("key"), "ts", F.col("n_bytes").alias("m1"), F.lit(0).alias("m2"))
     folder = tempfile.mkdtemp(prefix="relaywatch-runs-")
-    run_changelog(activity_runs(events, 1800), folder)
-    got = read_changelog(spark, folder, sf.RUN_CHANGE_SCHEMA, ["key", "run_start"], retract="retract")
-    runs = sorted((r.run_start, r.run_end, r.n) for r in got.collect())
+    collect_runs(events, 1800, folder)
+    collect_runs(events, 1800, folder)
+    runs = sorted((r.start, r.end, r.n, r.m1) for r in read_runs(spark, folder, 1800).collect())
     base = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     minute = 60_000_000
-    assert runs == [(base, base + 70 * minute, 4), (base + 120 * minute, base + 120 * minute, 1)]
+    assert runs == [(base, base + 70 * minute, 4, 4), (base + 120 * minute, base + 120 * minute, 1, 1)]
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_one_file_a_batch_in_any_order(spark, tiny_dir, tmp_path, monkeypatch, newest_first):
+    """Three files, a batch each, give the answers of the whole log, and a repeated batch adds nothing."""
+    frames = spark.read.parquet(f"{tiny_dir}/tunnel_frames.parquet")
+    order = F.col("arrived_at").desc() if newest_first else F.col("arrived_at")
+    frames.repartitionByRange(3, order, "seq").write.parquet(f"{tmp_path}/tunnel_frames.parquet")
+    monkeypatch.setattr(sf, "_frames", lambda spark, path: frame_stream(spark, path, sf.FRAME_SCHEMA, files_per_trigger=1))
+    assert_same(sf.activity_sessions(spark, str(tmp_path)), tiny_dir, sf.SESSIONS_DUCKDB_SQL)
+    assert_same(sf.idle_run_summaries(spark, str(tmp_path)), tiny_dir, sf.IDLE_RUNS_DUCKDB_SQL)
+    out = f"{tmp_path}/out"
+    distinct = "SELECT DISTINCT * FROM tunnel_frames"
+    assert_same(sf.deduplicate(sf._frames(spark, str(tmp_path)), out), tiny_dir, distinct)
+    last = spark.read.parquet(f"{out}/frames/batch=2").select(frames.columns)
+    sf.append_new_frames(last.union(frames.limit(50)), 2, out)
+    assert_same(sf.deduplicate(sf._frames(spark, str(tmp_path)), out), tiny_dir, distinct)
+
+
+def test_ingest_stops_with_input_left(spark, tiny_dir, tmp_path):
+    frames = spark.read.parquet(f"{tiny_dir}/tunnel_frames.parquet")
+    frames.repartition(3).write.parquet(f"{tmp_path}/tunnel_frames.parquet")
+    stream = frame_stream(spark, str(tmp_path), sf.FRAME_SCHEMA, files_per_trigger=1)
+    sf.ingest_one_batch(stream, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    assert 0 < spark.read.parquet(f"{tmp_path}/sink").count() < frames.count()
+    run_append(stream, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    assert_same(spark.read.parquet(f"{tmp_path}/sink").select(frames.columns), tiny_dir, "SELECT * FROM tunnel_frames")
 
 
 def test_streams_read_a_folder_of_files_in_any_order(spark, sf_dir, tmp_path):
