@@ -56,8 +56,14 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return windows.groupBy("window", "n").agg(F.collect_set("item_id").alias("items"))
 
 
+def _document() -> Column:
+    """What tells documents apart: their doc_id, and where it is missing their text."""
+    by_id = F.concat(F.lit("id "), F.col("doc_id").cast("string"))
+    return F.coalesce(by_id, F.concat(F.lit("text "), F.sha2("text", 256)))
+
+
 def _hits(docs: DataFrame, windows: DataFrame, n: int, parts: int) -> DataFrame:
-    """(doc_id, start, n, items) of the windows of ``n`` words found in documents."""
+    """(document, start, n, items) of the windows of ``n`` words found in documents."""
     group = (n + 1) // 2
     windows = windows.where(F.col("n") == n)
     starts = F.sequence(F.lit(1), F.lit(n - group + 1))
@@ -65,7 +71,7 @@ def _hits(docs: DataFrame, windows: DataFrame, n: int, parts: int) -> DataFrame:
         F.explode(F.transform(starts, lambda start: _joined(F.split("window", " "), start, group))).alias("gram")
     ).distinct()
     groups = F.regexp_extract_all(_spaced_words("text"), F.lit(f"(?:[^ ]+ ){{1,{group}}}"), F.lit(0))
-    scanned = docs.select("doc_id", groups.alias("groups")).select("doc_id", "groups", F.posexplode("groups").alias("at", "gram"))
+    scanned = docs.select("document", groups.alias("groups")).select("document", "groups", F.posexplode("groups").alias("at", "gram"))
     scanned = scanned.withColumn("gram", F.rtrim("gram"))
     found = [
         scanned.join(F.broadcast(grams.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part)), "gram", "left_semi")
@@ -74,43 +80,44 @@ def _hits(docs: DataFrame, windows: DataFrame, n: int, parts: int) -> DataFrame:
     # The words of the group found and its neighbours, and where the first of them stands.
     first = F.greatest(F.col("at") - 1, F.lit(0))
     near = reduce(DataFrame.union, found).select(
-        "doc_id",
+        "document",
         (first * group).alias("before"),
         F.split(F.rtrim(F.array_join(F.slice("groups", first + 1, F.col("at") - first + 2), "")), " ").alias("words"),
     )
     offsets = F.sequence(F.lit(0), F.size("words") - n)
     candidates = near.where(F.size("words") >= n).select(
-        "doc_id",
+        "document",
         "before",
         F.posexplode(F.transform(offsets, lambda offset: _joined(F.col("words"), offset + 1, n))).alias("offset", "window"),
     )
     if parts == 1:
         windows = F.broadcast(windows)
-    return candidates.join(windows, "window").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n", "items")
+    return candidates.join(windows, "window").select("document", (F.col("before") + F.col("offset")).alias("start"), "n", "items")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, hit_words, items) of each document that holds a benchmark window.
+    """(document, hit_words, items) of each document that holds a benchmark window.
 
+    ``document`` is the value of ``_document()``: rows with the same doc_id
+    count as one document, and so do equal texts of rows without a doc_id.
     ``hit_words`` are the positions, from 0, of the words inside windows, and
-    ``items`` the item ids of those windows.  Documents without hits, null
-    texts and rows without doc_id have no row; rows with the same doc_id count
-    as one document.  Null item texts have no windows.
+    ``items`` the item ids of those windows.  Documents without hits and null
+    texts have no row.  Null item texts have no windows.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    docs = docs.where("text is not null").select(_document().alias("document"), "text")
     windows = benchmark_windows(benchmark)
     sizes = windows.groupBy("n").agg(F.sum(F.length("window")).alias("chars")).collect()
     # The n-grams of one window hold at most n // 2 + 1 times half its characters, and the items' ids.
     found = [_hits(docs, windows, n, 1 + chars * (n // 2 + 1) // BROADCAST_CHARS) for n, chars in sizes]
     if not found:
-        return docs.select("doc_id", F.array().cast("array<int>").alias("hit_words"), F.array("doc_id").alias("items")).limit(0)
+        return docs.select("document", F.array().cast("array<int>").alias("hit_words"), F.array(F.lit("")).alias("items")).limit(0)
     inside = F.transform("spans", lambda span: F.sequence(span["start"], span["start"] + span["n"] - 1))
     return (
         reduce(DataFrame.union, found)
-        .groupBy("doc_id")
+        .groupBy("document")
         .agg(F.collect_set(F.struct("start", "n")).alias("spans"), F.collect_set("items").alias("items"))
         .select(
-            "doc_id",
+            "document",
             F.array_sort(F.array_distinct(F.flatten(inside))).alias("hit_words"),
             F.array_distinct(F.flatten("items")).alias("items"),
         )
@@ -123,8 +130,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ids = F.array_join(F.array_sort(F.transform(F.coalesce("items", F.array().cast("array<string>")), lambda i: i.cast("string"))), ",")
     n_hit = F.coalesce(F.size("hit_words"), F.lit(0)).cast("long")
     return (
-        docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
-        .join(hits, "doc_id", "left")
+        docs.select("doc_id", _document().alias("document"), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
+        .join(hits, "document", "left")
         .select(
             "doc_id",
             "n_words",
@@ -138,18 +145,18 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window."""
-    hits = find_passages(docs, benchmark).select("doc_id")
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    hits = find_passages(docs, benchmark)
+    return docs.join(hits, _document() == hits["document"], "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with the words inside benchmark windows, and the signs after them, cut from the texts."""
-    hits = find_passages(docs, benchmark).select("doc_id", F.col("hit_words").alias("_hit_words"))
+    hits = find_passages(docs, benchmark).select(F.col("document").alias("_document"), F.col("hit_words").alias("_hit_words"))
     words = F.regexp_extract_all("text", F.lit(f"{_WORD}{_BETWEEN}*"), F.lit(0))
     kept = F.filter(words, lambda word, at: ~F.array_contains("_hit_words", at))
     lead = F.regexp_extract("text", f"^{_BETWEEN}*", 0)
     text = F.when(F.col("_hit_words").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
-    return docs.join(hits, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    return docs.join(hits, _document() == F.col("_document"), "left").withColumn("text", text).select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

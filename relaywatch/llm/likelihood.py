@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from relaywatch.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, read_ranks
 from relaywatch.session import shared_dir
 
-#: Rounds of training, each on its share of the texts; with fewer ids than ``LEAST_IDS`` texts are read again.
-ROUNDS, LEAST_IDS, MOST_PASSES = 4, 3_000_000, 12
+#: Rounds of training, each on its share of the texts.
+ROUNDS = 4
 _SUMS = 8  # tasks that add up weights
 FREQUENT = 2**20
 SMOOTHING = 0.1
@@ -345,14 +345,15 @@ def _summed(learned: DataFrame) -> tuple[int, np.ndarray | None]:
     return n, sum(np.frombuffer(row.weights) for row in sums) / n if n else None
 
 
-def train_model(training: DataFrame, counts: np.ndarray, ranks: bytes) -> tuple[AttentionModel, int]:
+def train_model(
+    training: DataFrame, counts: np.ndarray, ranks: bytes, passes: int = 1
+) -> tuple[AttentionModel, int]:
     """A model trained on every text of ``training`` (doc_id, text), whose ids occur ``counts`` times, and the ids it read.
 
     In each round all partitions go on from the same weights, in smaller steps,
-    with their share of the round's texts; the next round starts from the mean of their weights.
+    with their share of the round's texts, read ``passes`` times; the next round starts from the mean of their weights.
     """
     model, read = AttentionModel.start(counts), 0
-    passes = int(np.clip(LEAST_IDS // max(1, counts.sum()), 1, MOST_PASSES))
     for k in range(ROUNDS):
         texts = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k)
         n, mean = _summed(_learned(texts, model, ranks, passes, 0.02 / (1 + k)).checkpoint())
@@ -364,12 +365,13 @@ def train_model(training: DataFrame, counts: np.ndarray, ranks: bytes) -> tuple[
     return model, read
 
 
-def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None, passes: int = 1) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text), learning from ``training`` (doc_id, text).
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training),
     train_tokens, base_score (word frequencies) and score (attention model),
-    both log10 probabilities.  A null text is empty: its only token is the end.
+    both log10 probabilities.  Training reads each text ``passes`` times; a
+    small corpus gains from more.  A null text is empty: its only token is the end.
     """
     shared_dir(docs.sparkSession)
     lines = read_ranks(ranks)
@@ -377,7 +379,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None)
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     total, scale = total or 0, np.log10((total or 0) + SMOOTHING * (distinct + 1))
     frequent = {bytes(word): n for word, n in counts.where(F.col("n") * FREQUENT >= total).collect()} if total else {}
-    model, _ = train_model(training, _id_counts(counts, lines), lines)
+    model, _ = train_model(training, _id_counts(counts, lines), lines, passes)
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = _word_ids(lines)
@@ -418,8 +420,8 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None)
     )
 
 
-def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_likelihoods(spark: SparkSession, sf_dir: str, passes: int = 1) -> DataFrame:
     """Score every document, learning from nine tenths of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return score_texts(docs, docs.where(~held_out), passes=passes).withColumn("held_out", held_out)

@@ -201,7 +201,9 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     eps = float(np.sqrt(2 - 2 * min_cosine))
     vectors = _usable(embeddings).checkpoint()
     classes = vectors.where("vector is not null and vec_id is not null").groupBy("space", "vector")
-    classes = classes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("size")).checkpoint()
+    classes = classes.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("size"))
+    # A number of its own for each class, as one vec_id may stand on several vectors.
+    classes = classes.withColumn("first_id", F.monotonically_increasing_id()).checkpoint()
     directions = _directions(classes)
     blocks = _blocks(classes, directions, eps).checkpoint()
 
@@ -217,12 +219,14 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     found = pairs.mapInArrow(link, "a long, b long, links long").checkpoint()
     counted = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     groups = components(found.select("a", "b")).withColumnRenamed("node", "first_id")
+    named = classes.join(groups, "first_id").groupBy("component").agg(F.min("vec_id").alias("name"))
+    groups = groups.join(named, "component").select("first_id", "name")
     known = classes.join(counted, "first_id", "left").join(groups, "first_id", "left")
     known = known.select(
         "space",
         "vector",
         (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-        F.coalesce("component", "first_id").alias("component"),
+        F.coalesce("name", "vec_id").alias("component"),
     )
     component = F.coalesce("component", "vec_id")
     return vectors.join(known, ["space", "vector"], "left").select(

@@ -81,3 +81,14 @@ def test_nothing_to_compare(tables, spark):
     _, _, docs_df, items_df = tables
     assert not contamination.contamination_report(docs_df, items_df.limit(0)).where("contaminated or n_items > 0").count()
     assert contamination.contamination_report(docs_df.limit(0), items_df).count() == 0
+
+
+def test_rows_without_id_and_repeated_rows(spark, tables):
+    _, items, _, items_df = tables
+    texts = [(None, items[2][1]), (None, items[2][1]), (None, "clean"), (None, None), (1, items[3][1]), (1, items[3][1]), (2, "clean " * 400_000)]
+    docs = spark.createDataFrame([(*row, "clash") for row in texts], "doc_id long, text string, document string")
+    report = contamination.contamination_report(docs, items_df).collect()
+    expected = [(doc_id, *report_by_loop(text, items)) for doc_id, text in texts]
+    assert sorted(map(tuple, report), key=repr) == sorted(expected, key=repr)
+    kept = contamination.drop_contaminated(docs, items_df).collect()
+    assert sorted((row.doc_id or 0, row.text or "") for row in kept) == [(0, ""), (0, "clean"), (2, "clean " * 400_000)]

@@ -71,7 +71,7 @@ def test_trains_on_all_texts(spark):
 
 def test_documents(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT", 500)  # so that many words take the way of rare ones
-    rows = likelihood.document_likelihoods(spark, sf_dir).collect()
+    rows = likelihood.document_likelihoods(spark, sf_dir, passes=12).collect()  # few texts, read often
     texts = {r.doc_id: likelihood.words_of(r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     held_out = {i for i in texts if zlib.crc32(str(i).encode()) % 10 == 0}
     counts = Counter(word for i, words in texts.items() if i not in held_out for word in words)

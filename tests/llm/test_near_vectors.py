@@ -52,3 +52,10 @@ def test_against_all_pairs(spark, monkeypatch, block):
 
 def test_no_vectors(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_one_id_on_two_vectors(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [1.0, 0.01]), (6, [0.01, 1.0]), (8, [0.0, 1.0]), (9, [1.0, 1.0])]
+    df = spark.createDataFrame([(*row, 1) for row in rows], "vec_id long, embedding array<float>, label int")
+    found = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in near_vectors.near_vectors(df).collect())
+    assert found == [(5, 1, 5, True), (5, 2, 5, True), (6, 2, 5, False), (7, 1, 5, False), (8, 2, 5, False), (9, 0, 9, True)]
