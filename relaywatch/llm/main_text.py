@@ -2,8 +2,8 @@
 
 Every block of a page is a node with a hidden state: it frames the page, holds
 main text, or holds something else.  A block's state depends on that of the
-block around it and shows in its tag, the words of its class, id and role,
-and whether most of its text is links.  Both dependencies are counted on
+block around it and shows in its tag, the words of its class, id and role if it
+has any, and whether most of its text is links.  Both dependencies are counted on
 labelled pages; blocks that look alike within the same block share one state.  Sum-product messages up and down the tree give each block's
 exact probability of holding main text, from all evidence on the page.
 """
@@ -30,10 +30,11 @@ _STATES = {None: FRAME, "main": MAIN, "other": OTHER}
 PART = 512
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|<[!?/][^>]*+>""", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _LABEL = re.compile(r'\blabel="(\w+)"')
+_PAGE = re.compile(r"<(?:html|body)\b", re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _NO_TEXT = set("script style noscript template svg iframe".split())
 _INLINE = set(
@@ -62,7 +63,9 @@ def parse(html: str) -> Tree:
 
 
 def parse_all(html: str) -> Tree:
-    """The block tree of a page; unclosed and stray tags are put right as browsers roughly do."""
+    """The block tree of a page; missing, unclosed and stray tags are put right as browsers roughly do."""
+    if not _PAGE.search(html):
+        html = f"<body>{html}"
     tree = Tree()
     open_tags: list[tuple[str, int]] = [("", 0)]  # and the block each belongs to
     opened = Counter()
@@ -87,6 +90,8 @@ def parse_all(html: str) -> Tree:
             tree.texts.append((block, line, unescape(text) if "&" in text else text))
             size[block] += len(text)
             linked[block] += len(text) if opened["a"] > 0 else 0
+            if not text.isspace() and "own text" not in tree.signs[block]:
+                tree.signs[block].append("own text")  # which a frame does not have
 
     while found := _MARKUP.search(html, at):
         read(html[at : found.start()])
@@ -116,7 +121,8 @@ def parse_all(html: str) -> Tree:
                 tree.parents.append(block)
                 tree.depths.append(tree.depths[block] + 1)
                 tree.labels.append(_STATES[label[1]] if label and label[1] in _STATES else tree.labels[block])
-                tree.signs.append([f"<{tag}>", *set(re.findall(r"[^\W\d_]+", names))])
+                words = set(re.findall(r"[^\W\d_]+", names))
+                tree.signs.append([f"<{tag} named>" if words else f"<{tag}>", *words])
                 size.append(0)
                 linked.append(0)
                 block = len(tree.parents) - 1
@@ -125,7 +131,7 @@ def parse_all(html: str) -> Tree:
     read(html[at:])
     for block in range(len(size) - 1, 0, -1):
         if size[block]:
-            tree.signs[block].append("links" if 2 * linked[block] > size[block] else "text")
+            tree.signs[block].append(tree.signs[block][0] + (" links" if 2 * linked[block] > size[block] else " text"))
         size[tree.parents[block]] += size[block]
         linked[tree.parents[block]] += linked[block]
     return tree

@@ -73,4 +73,15 @@ PAGES = [
     """<html><body label="main">One line on wind.</body></html>""",
     """<h1 label="main">Hail</h1><p label="main">It was loud.</p>""",
     """<p label="main">A short note.</p>""",
+    """<html><body><div label="main">One line on dew.</div></body></html>""",
+    """<html><body><div label="main"><h1>Dew</h1><div>It is wet.</div><div>Then it dries.</div></div></body></html>""",
+    """<html><body><nav label="other"><a href="/">Home</a></nav><article label="main"><h1><a href="/d">Dew</a></h1><p>Wet grass.</p>
+    <p>Cold feet.</p><p><a href="/m">More on wet grass</a></p></article><footer label="other">Dew Daily</footer></body></html>""",
+    """<html><body><main label="main"><h2><a href="/d">Dew</a></h2><div>Wet grass.</div><div><a href="/m">More on wet grass</a></div>
+    <p><a href="/n">And on dry grass</a></p></main></body></html>""",
+    """<html><body><article label="main"><h1>Dew</h1><div>Wet grass.</div><div>Cold feet.</div></article></body></html>""",
+    """<html><body><article label="main"><h2><a href="/d">Dew</a></h2><ul><li><a href="/g">Grass</a></li><li>Feet</li></ul></article></body></html>""",
+    """<html><head label="other"><title>Sleet</title></head><body label="main">Sleet is rain with ice.<br>It stings.</body></html>""",
+    """<html><body label="main">Sleet falls. <a href="/h">Hail</a> is worse.<p>Both melt.</p></body></html>""",
+    """<html><body label="main">Sleet<br><br>By a walker</body></html>""",
 ]

@@ -42,6 +42,38 @@ def test_pages(html, text):
     assert main_text.main_texts([html], MODEL) == [text]
 
 
+LAYOUTS = {
+    "<article><h1>Head</h1><p>One.</p><p>Two.</p><p><a href=/x>Linked paragraph</a></p></article>": "Head\nOne.\nTwo.\nLinked paragraph",
+    "<article><h1><a href=/x>Head</a></h1><p>One.</p><p>Two.</p></article>": "Head\nOne.\nTwo.",
+    "<main><h1>Head</h1><p>One.</p><p><a href=/x>Linked</a></p></main>": "Head\nOne.\nLinked",
+    "<article><h1>Head</h1><div>Text</div><div>Text</div></article>": "Head\nText\nText",
+    "<div class=content><h2><a href=/x>Head</a></h2><div>One.</div><p><a href=/y>Two</a></p></div>": "Head\nOne.\nTwo",
+    "<main><p>One.</p><aside><p>Side</p></aside><p>Two.</p></main>": "One.\nTwo.",
+    "<section><h1>Head</h1><p>One.</p><blockquote><p>Quote</p></blockquote></section>": "Head\nOne.\nQuote",
+    "<div><p>One.</p><p>Two.</p></div>": "One.\nTwo.",
+    "<article>Bare text</article>": "Bare text",
+    "<div>Plain</div>": "Plain",
+    "<p title=it's>Stray</p><p>It's \"fine\"</p>": "Stray\nIt's \"fine\"",
+}
+FRAMES = [
+    "%s",
+    "<html><head><title>Site</title></head><body>%s</body></html>",
+    "<body><header><a href=/>Site</a></header><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
+    "%s<div class=ad>Buy now</div><footer><p>All rights</p></footer>",
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("html", LAYOUTS)
+def test_layouts(html, frame):
+    assert main_text.main_texts([frame % html], MODEL) == [LAYOUTS[html]]
+
+
+@pytest.mark.parametrize("html", ["Just text", "<body>Just text", "<html><body>Just text</body></html>"])
+def test_text_outside_elements(html):
+    assert main_text.main_texts([html], MODEL) == ["Just text"]
+
+
 def test_messages_give_exact_marginals():
     """Against the sum over all states of a small tree."""
     tree = main_text.parse("<div class=post><p>a</p><ul><li><a>b</a></li></ul></div><div class=ad>c</div>")
