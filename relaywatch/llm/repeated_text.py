@@ -40,7 +40,7 @@ LENGTH = 400
 #: Bytes of the grams that anchors are chosen from; a power of two.
 GRAM = 32
 BLOCK = 8
-MOST_STRETCHES = 1024
+MOST_STRETCHES = 8192
 #: Bytes of text whose anchors are chosen, or that are sorted, together.
 CHUNK = 1 << 18
 SORTED = 1 << 21
@@ -308,12 +308,12 @@ def _strings(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
-    """(doc, spans): where strings start that stand anywhere else too, from texts (doc, text) in bytes.
+    """(doc, spans): where strings start that stand anywhere else too, from texts (doc_id, doc, text) in bytes.
 
     Texts without such strings have no row.  Texts of several rows with the same ``doc`` must be equal.
     """
     shared_dir(texts.sparkSession)
-    cut = texts.where(F.length("text") >= LENGTH).mapInArrow(_cut, _STRETCH).checkpoint()
+    cut = texts.where(F.length("text") >= LENGTH).select("doc", "text").mapInArrow(_cut, _STRETCH).checkpoint()
     place = F.min(F.struct("doc", "start", "n", "lead")).alias("place")
     distinct = cut.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place)
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("sharing"), F.sum("copies").alias("places"))
@@ -325,13 +325,14 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     def take(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "digest", "copies", "sharing", "lead"]
         for batch in stream:
-            for text, parts in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text, parts in zip(batch.column("text"), batch.column("parts").to_pylist()):
                 text = text.as_py()
                 columns = {name: [part[name] for part in parts] for name in names}
                 columns["text"] = [text[part["start"] : part["start"] + part["n"] + LENGTH - 1] for part in parts]
                 yield pa.RecordBatch.from_pydict(columns)
 
-    taken = texts.join(wanted, "doc").select("text", "parts")
+    # With all columns of the texts, so that one shuffle of them serves this join and a later one by the caller.
+    taken = texts.join(wanted, "doc").select("doc_id", "text", "parts")
     taken = taken.mapInArrow(take, "anchor long, digest long, copies long, sharing long, lead long, text binary")
     columns = ["anchor", "digest", "copies", "lead", "text"]
     sorted_here = taken.where(F.col("sharing") <= MOST_STRETCHES).select(columns)
@@ -363,8 +364,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"), F.lit(b"\n"), text)
-    texts = docs.select("doc_id", F.unhex(F.md5(named)).alias("doc"), text.alias("text"))
-    spans = repeated_strings(texts.select("doc", "text"))
+    texts = docs.select("doc_id", F.unhex(F.md5(named)).alias("doc"), text.alias("text")).where("doc IS NOT NULL")
+    spans = repeated_strings(texts)
 
     def remove(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
