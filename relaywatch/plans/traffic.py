@@ -3,6 +3,8 @@
 * Daily sketches of the connections of each cluster, merged for any span of days.
 * The log in folders by day, of which a question about some days reads only those.
 * The log in files that each hold a narrow range of both times and clusters.
+
+Also: days on which a cluster's traffic was unlike that of the weeks before.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaywatch.functions.timecols import utc_date
@@ -174,3 +176,57 @@ def clustered_frame_log(spark: SparkSession, data_dir: str, n_files: int = 64) -
     folder = run_dir(spark, "frames-clustered")
     write_clustered(load(spark, data_dir, "tunnel_frames"), folder, n_files)
     return spark.read.schema(SCHEMAS["tunnel_frames"]).parquet(folder)
+
+
+# ------------------------------------------------------ unusual days
+
+#: A day is compared with this many days before it.
+USUAL_DAYS = 28
+
+UNUSUAL_DAYS_DUCKDB_SQL = f"""
+WITH b AS (SELECT cluster_id, CAST(timezone('UTC', ts) AS DATE) AS day, sum(n_bytes)::BIGINT AS bytes
+           FROM (SELECT DISTINCT * FROM tunnel_frames) GROUP BY ALL),
+r AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM b),
+g AS (SELECT c.cluster_id, r.day, coalesce(bytes, 0) AS bytes FROM clusters c CROSS JOIN r LEFT JOIN b USING (cluster_id, day)),
+u AS (SELECT g.cluster_id, g.day, g.bytes, median(p.bytes) AS usual, list(p.bytes) AS earlier
+      FROM g JOIN g p ON p.cluster_id = g.cluster_id AND p.day BETWEEN g.day - {USUAL_DAYS} AND g.day - 1
+      GROUP BY ALL HAVING count(*) = {USUAL_DAYS}),
+s AS (SELECT cluster_id, day, bytes, usual, list_median(list_transform(earlier, lambda x: abs(x - usual))) AS spread FROM u)
+SELECT * FROM s WHERE spread > 0 AND abs(bytes - usual) > 5 * spread
+"""
+
+
+def _median(values: Column) -> Column:
+    """Exact median of an array, the mean of the middle two if their number is even."""
+    in_order, size = F.array_sort(values), F.size(values)
+    low, high = F.floor((size - 1) / 2).cast("int"), F.floor(size / 2).cast("int")
+    return (F.get(in_order, low) + F.get(in_order, high)) / 2
+
+
+def unusual_days(daily: DataFrame, n_days: int = USUAL_DAYS, times: float = 5.0) -> DataFrame:
+    """Rows of ``daily`` (cluster_id, day, bytes; no day left out) unlike the ``n_days`` before them.
+
+    ``usual`` is the median of those days and ``spread`` the median distance
+    from it.  A row is unusual if it is more than ``times`` the spread away.
+    Days with fewer days before them, or with a spread of 0, are not judged.
+    """
+    before = Window.partitionBy("cluster_id").orderBy("day").rowsBetween(-n_days, -1)
+    return (
+        daily.withColumn("earlier", F.collect_list("bytes").over(before))
+        .where(F.size("earlier") == n_days)
+        .withColumn("usual", _median(F.col("earlier")))
+        .withColumn("spread", _median(F.transform("earlier", lambda value: F.abs(value - F.col("usual")))))
+        .where((F.col("spread") > 0) & (F.abs(F.col("bytes") - F.col("usual")) > times * F.col("spread")))
+        .select("cluster_id", "day", "bytes", "usual", "spread")
+    )
+
+
+def unusual_traffic_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a cluster relayed far more or far less than in the four weeks before."""
+    frames = load_unique(spark, data_dir, "tunnel_frames", ["cluster_id", "ts", "n_bytes"])
+    day = utc_date(F.col("ts"))
+    first, last = load(spark, data_dir, "tunnel_frames").agg(F.min(day), F.max(day)).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    relayed = frames.groupBy("cluster_id", day.alias("day")).agg(F.sum("n_bytes").alias("bytes"))
+    daily = load(spark, data_dir, "clusters").select("cluster_id", days.alias("day")).join(relayed, ["cluster_id", "day"], "left")
+    return unusual_days(daily.fillna(0, ["bytes"]))
