@@ -119,62 +119,59 @@ PROFILE_STORE_SCHEMA = T.StructType(
         T.StructField("modified_at", T.TimestampType()),
     ]
 )
-# Stored rows: profile entries, plus one head row per owner naming its current file.
-STORE_ROW_SCHEMA = T.StructType(list(PROFILE_STORE_SCHEMA.fields) + [T.StructField("is_head", T.BooleanType())])
+# One stored row per loaded file, so that a file's entries appear all at once or not at all.
+STORED_FILE_SCHEMA = (
+    "owner_id bigint, doc_id bigint, modified_at timestamp, entries array<struct<section: string, key: string, value: string>>"
+)
+
+
+def _stored_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(STORED_FILE_SCHEMA).parquet(store_dir)
+    except AnalysisException as error:
+        if not versioned.is_missing_path(error):
+            raise
+        return spark.createDataFrame([], STORED_FILE_SCHEMA)
+
+
+def _newest_files(files: DataFrame) -> DataFrame:
+    """(owner_id, doc_id, modified_at) of each owner's current file: the latest, ties to the larger ``doc_id``."""
+    newest = files.groupBy("owner_id").agg(F.max(F.struct("modified_at", "doc_id")).alias("newest"))
+    return newest.select("owner_id", "newest.doc_id", "newest.modified_at")
 
 
 def upsert_profile_store(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
     """Load a batch of credential files into the profile store; returns the store.
 
-    Per owner the store keeps a head row naming its current file (latest
-    ``modified_at``, ties to the larger ``doc_id``).  A batch changes an
-    owner only if it brings a newer file; then all of that owner's rows are
-    replaced by the new file's entries (possibly none) and a new head.  Each
-    load commits one new version of the whole store, so a load stopped
-    midway leaves the previous version in force and no owner half replaced.
+    A load appends one row for every owner to whom it brings a newer file and
+    writes nothing else, so it costs its own size and not the store's.  Files
+    that are older than the owner's current one, or loaded already, change
+    nothing.  A load stopped midway leaves each owner with all entries of the
+    old file or all of the new one, and loading again adds what is missing.
+    Replaced files stay in the folder, but are no longer read from it.
     """
     docs = unique_rows(batch, "credential_docs")
-    newest = docs.groupBy("owner_id").agg(
-        F.max_by(F.struct("doc_id", "modified_at"), F.struct("modified_at", "doc_id")).alias("h")
-    ).select("owner_id", "h.doc_id", "h.modified_at")
-    version, current = versioned.current_version(spark, store_dir, STORE_ROW_SCHEMA)
-    if current is None:
-        changed = newest
-    else:
-        heads = current.where(F.col("is_head")).select(
-            "owner_id", F.col("doc_id").alias("o_doc"), F.col("modified_at").alias("o_mod")
-        )
-        changed = (
-            newest.join(heads, "owner_id", "left")
-            .where(
-                F.col("o_doc").isNull()
-                | (F.struct("modified_at", "doc_id") > F.struct(F.col("o_mod"), F.col("o_doc")))
-            )
-            .select("owner_id", "doc_id", "modified_at")
-        )
-    entries = parse_sections(
-        docs.join(changed.select("doc_id"), "doc_id", "left_semi").select("doc_id", "owner_id", "modified_at", "text"),
-        keep=["owner_id", "modified_at"],
-    ).select(*PROFILE_STORE_SCHEMA.fieldNames(), F.lit(False).alias("is_head"))
-    new_heads = changed.select(
-        "owner_id",
-        F.lit(None).cast("string").alias("section"),
-        F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("string").alias("value"),
-        "doc_id",
-        "modified_at",
-        F.lit(True).alias("is_head"),
+    current = _newest_files(_stored_files(spark, store_dir)).select(
+        "owner_id", F.struct("modified_at", "doc_id").alias("current")
+    )
+    changed = (
+        _newest_files(docs)
+        .join(current, "owner_id", "left")
+        .where(F.col("current").isNull() | (F.struct("modified_at", "doc_id") > F.col("current")))
+        .drop("current")
     )
-    fresh = entries.unionByName(new_heads)
-    kept = None if current is None else current.join(changed.select("owner_id"), "owner_id", "left_anti")
-    merged = fresh if kept is None else kept.unionByName(fresh)
-    stored = versioned.commit_version(spark, store_dir, version + 1, merged)
-    return stored.where(~F.col("is_head")).drop("is_head")
+    entries = parse_sections(docs.join(changed, "doc_id", "left_semi").select("doc_id", "text"))
+    by_file = entries.groupBy("doc_id").agg(F.collect_list(F.struct("section", "key", "value")).alias("entries"))
+    loaded = changed.join(by_file, "doc_id", "left").select("owner_id", "doc_id", "modified_at", "entries")
+    loaded.write.mode("append").parquet(store_dir)
+    return read_profile_store(spark, store_dir)
 
 
 def read_profile_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The committed profile store (entries only)."""
-    return versioned.read_current(spark, store_dir, STORE_ROW_SCHEMA).where(~F.col("is_head")).drop("is_head")
+    """The entries of every owner's current file."""
+    files = _stored_files(spark, store_dir)
+    current = files.join(_newest_files(files), ["owner_id", "doc_id", "modified_at"], "left_semi")
+    return current.select("owner_id", F.inline("entries"), "doc_id", "modified_at")
 
 
 PROFILE_STORE_DUCKDB_SQL = PARSE_SECTIONS_DUCKDB_CTE + """,

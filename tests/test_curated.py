@@ -45,6 +45,18 @@ def test_profile_store_order_and_repeats(spark, sf_dir):
     assert _rows(again.collect()) == once
 
 
+def test_profile_store_after_a_load_that_stopped_midway(spark, tiny_dir):
+    docs = load(spark, tiny_dir, "credential_docs")
+    whole, stopped = _fresh("store-whole"), _fresh("store-stopped")
+    once = _rows(cu.upsert_profile_store(spark, whole, docs).collect())
+    # Only some of the load's files had reached the store when it stopped.
+    spark.read.parquet(whole).where("owner_id % 2 = 0").write.mode("append").parquet(stopped)
+    assert _rows(cu.upsert_profile_store(spark, stopped, docs).collect()) == once
+    n_rows = spark.read.parquet(stopped).count()
+    cu.upsert_profile_store(spark, stopped, docs)
+    assert spark.read.parquet(stopped).count() == n_rows == docs.select("owner_id").distinct().count()
+
+
 def test_interrupted_version_is_ignored(spark, sf_dir):
     folder = _fresh("versions")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
