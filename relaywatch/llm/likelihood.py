@@ -45,7 +45,7 @@ WIDTH = 16
 #: are told apart by a second choice; only the rarest ids of a class are one member together.
 OWN_CLASSES, SHARED_CLASSES, MEMBERS = 80, 16, 64
 _END = b" "  # no word holds a blank
-_NEVER = -1e4  # logit of a member that no id has
+_NEVER = -1e4  # logit of a member that no id has, and of a look ahead
 _BATCH_WINDOWS = 128
 #: Ids whose windows are mixed in training, but for a longer text.
 _PORTION_IDS = 500_000
@@ -89,6 +89,17 @@ def _word_ids(ranks: bytes) -> _WordIds:
     return _WordIds(ranks)
 
 
+def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put the exponentials of ``logits``, less the highest of each row, in their place; returns the sum and highest of each row.
+
+    However large or small logits grow, no sum is zero or infinite.
+    """
+    highest = logits.max(axis=-1, keepdims=True)
+    logits -= highest
+    np.exp(logits, out=logits)
+    return (logits @ np.ones(logits.shape[-1], logits.dtype))[..., None], highest
+
+
 @dataclass
 class AttentionModel:
     classes: np.ndarray  # place of each id among those that the model tells apart
@@ -123,9 +134,8 @@ class AttentionModel:
         query, key, value = ((x @ w[name]).reshape(shape) for name in ("query", "key", "value"))
         looks = query @ key.transpose(0, 2, 1)
         looks *= WIDTH**-0.5
-        np.exp(np.minimum(looks, 60, out=looks), out=looks)
-        looks *= np.tri(WINDOW, dtype=looks.dtype)
-        looks /= (looks.reshape(-1, WINDOW) @ np.ones(WINDOW, looks.dtype)).reshape(-1, WINDOW, 1)
+        looks += np.triu(np.full((WINDOW, WINDOW), _NEVER, looks.dtype), 1)
+        looks /= exponentials(looks)[0]
         hidden = looks @ value
         hidden += x.reshape(shape)
         return hidden, looks, query, key, value, x
@@ -150,11 +160,9 @@ class AttentionModel:
                 held = hidden[rows]
                 chances = held @ self.weights["out"][:, columns]
                 chances += self.weights["bias"][columns]
-                np.minimum(chances, 60, out=chances)
                 logs = chances[np.arange(len(chosen)), chosen]
-                np.exp(chances, out=chances)
-                total = chances @ np.ones(chances.shape[1], chances.dtype)
-                yield rows, held, columns, chosen, logs - np.log(total), chances, total
+                total, highest = (column[:, 0] for column in exponentials(chances))
+                yield rows, held, columns, chosen, logs - highest - np.log(total), chances, total
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-probability of ``targets`` where ``counted``."""

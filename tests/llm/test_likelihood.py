@@ -37,6 +37,17 @@ def test_probabilities_sum_to_one():
     assert math.isclose(np.exp(last).sum(), 1, rel_tol=1e-4)
 
 
+def test_strong_weights_give_finite_scores():
+    """All that a position may look at can fit badly; its looks still add up to one."""
+    model = likelihood.AttentionModel.start(np.random.default_rng(5).integers(0, 9, 300).astype(float))
+    for name in ("query", "key", "out"):
+        model.weights[name] *= 100
+    ids = np.random.default_rng(6).integers(0, 300, 500)
+    assert np.isfinite(model.id_logs(ids, np.array([len(ids)]))).all()
+    slopes = model.slopes(*likelihood.windows(model.classes[ids], np.array([len(ids)])))
+    assert all(np.isfinite(slope).all() for slope in slopes.values())
+
+
 def test_texts_do_not_see_each_other():
     model = likelihood.AttentionModel.start(np.random.default_rng(4).integers(0, 9, 300).astype(float))
     texts = [np.append(np.random.default_rng(n).integers(0, 299, n), 299) for n in (0, 3, 90, 24, 45)]
