@@ -28,6 +28,9 @@ from relaywatch.sources.tables import load, load_unique
 
 DIRECTIONS = ["up", "down", "ping", "pong"]
 
+#: Frames that one task drops copies from and sorts, about; they take some 300 bytes each there.
+TASK_FRAMES = 500_000
+
 
 def unique_frames(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Frames with logged copies removed; with ``columns``, only those (and the key)."""
@@ -42,17 +45,27 @@ def frames_by_connection(
 ) -> DataFrame:
     """Unique frames, hash-partitioned by ``conn_id``; with ``columns``, only those and the key.
 
-    ``partitions`` fixes the partition count (adaptive execution then keeps
+    ``partitions`` is the least partition count (adaptive execution then keeps
     it): Python stages that follow need the parallelism even when the
-    shuffled data is small.
+    shuffled data is small.  A log of more than ``TASK_FRAMES`` frames gets a
+    count that grows with it, so that the memory of a task does not.
     """
     frames = load(spark, data_dir, "tunnel_frames")
+    partitions = connection_partitions(frames, partitions)
     if columns is not None:
         frames = frames.select(*(["conn_id", "seq"] + [c for c in columns if c not in ("conn_id", "seq")]))
     spread = frames.repartition(partitions, "conn_id") if partitions else frames.repartition("conn_id")
     return spread.dropDuplicates(["conn_id", "seq"]) if columns is None else spread.distinct()
 
 
+def connection_partitions(frames: DataFrame, least: int | None = None) -> int | None:
+    """Partitions of about ``TASK_FRAMES`` frames at most; ``least``, or none in particular, for a small log."""
+    needed = -(-frames.count() // TASK_FRAMES)
+    if needed <= 1:
+        return least
+    return max(needed, least or frames.sparkSession.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's configured shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

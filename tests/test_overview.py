@@ -1,5 +1,6 @@
 from collections import Counter
 
+from relaywatch.plans import frames
 from relaywatch.plans import overview as ov
 
 from compare import assert_same, duckdb_rows
@@ -23,6 +24,13 @@ def test_connection_bookends(spark, sf_dir):
     assert_same(ov.connection_bookends(spark, sf_dir), sf_dir, ov.CONNECTION_BOOKENDS_DUCKDB_SQL)
 
 
+def test_connection_bookends_of_a_long_log_use_more_tasks(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_FRAMES", 2000)
+    ends = ov.connection_bookends(spark, sf_dir)
+    assert ends.rdd.getNumPartitions() >= spark.read.parquet(f"{sf_dir}/tunnel_frames.parquet").count() / 2000
+    assert_same(ends, sf_dir, ov.CONNECTION_BOOKENDS_DUCKDB_SQL)
+
+
 def test_measure_summary(spark, sf_dir):
     rows = {r.summary: r for r in ov.measure_summary(spark, sf_dir).collect()}
     _, exact = duckdb_rows(sf_dir, "SELECT count(duration_ms), min(duration_ms), max(duration_ms), avg(duration_ms) FROM (SELECT DISTINCT * FROM statements)")
