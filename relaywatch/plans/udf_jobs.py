@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from relaywatch.functions import udfs
 from relaywatch.functions.sqltext import normalise_sql
-from relaywatch.plans.frames import frames_by_connection, shuffle_partitions, unique_frames
+from relaywatch.plans.frames import connection_partitions, frames_by_connection, shuffle_partitions, unique_frames
 from relaywatch.sources.tables import load, load_unique
 
 MASK_FUNCTION_NAME = "mask_token"
@@ -125,12 +125,12 @@ FROM tunnels t LEFT JOIN f USING (conn_id) GROUP BY t.conn_id
 def tunnel_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tunnel checked against its own frames, cogrouped by connection.
 
-    Both sides are hash-partitioned on ``conn_id`` into the session's shuffle
-    partition count, so the cogroup needs no further exchange and the Python
-    stage keeps its parallelism.  The per-group function works on Arrow
+    Both sides are hash-partitioned on ``conn_id`` into equally many partitions,
+    at least the session's shuffle partition count, so the cogroup needs no
+    further exchange and the Python stage keeps its parallelism.  The per-group function works on Arrow
     tables, which avoids a pandas conversion for each small group.
     """
-    n = shuffle_partitions(spark)
+    n = connection_partitions(load(spark, data_dir, "tunnel_frames"), shuffle_partitions(spark))
     tunnels = load(spark, data_dir, "tunnels").select("conn_id", "opened_at", "closed_at").repartition(n, "conn_id")
     frames = frames_by_connection(spark, data_dir, ["ts"], partitions=n)
     return (

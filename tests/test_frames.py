@@ -27,6 +27,13 @@ def test_matches_duckdb(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
 
 
+def test_neighbours_of_a_long_log_use_more_tasks(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(fr, "TASK_FRAMES", 2000)
+    found = fr.frame_neighbours(spark, sf_dir)
+    assert found.rdd.getNumPartitions() >= spark.read.parquet(f"{sf_dir}/tunnel_frames.parquet").count() / 2000
+    assert_same(found, sf_dir, fr.NEIGHBOURS_DUCKDB_SQL)
+
+
 def test_approx_profile_within_bounds(spark, sf_dir):
     from compare import duckdb_rows
 
