@@ -339,9 +339,10 @@ def merge_frame_batch(spark: SparkSession, table_dir: str, batch: DataFrame, day
             spark.read.schema(FRAME_TABLE_SCHEMA)
             .option("basePath", table_dir)
             .parquet(touched)
-            .select("day", "conn_id", "seq")
+            .select("conn_id", "seq")
         )
-        fresh = rows.join(existing, ["day", "conn_id", "seq"], "left_anti")
+        # On the columns by which copies were dropped, so that the rows need no second shuffle.
+        fresh = rows.join(existing, ["conn_id", "seq"], "left_anti")
     except AnalysisException as error:
         if not versioned.is_missing_path(error):
             raise
@@ -354,12 +355,13 @@ def frame_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The log is first landed once, partitioned by UTC arrival day, as a
     landing zone would hold it; each batch then reads only its own folder,
-    so a batch costs its size, not the log's.  One pass finds the event days of all batches.
+    so a batch costs its size, not the log's.  Landing needs no shuffle: each part of the
+    log read by a task adds a file to a day at most.  One pass finds the event days of all batches.
     """
     base = run_dir(spark, "frame-merge")
     landing, table = f"{base}/landing", f"{base}/table"
     frames = load(spark, data_dir, "tunnel_frames")
-    arrived = frames.withColumn("arrival_day", utc_date(F.col("arrived_at"))).hint("rebalance", "arrival_day")
+    arrived = frames.withColumn("arrival_day", utc_date(F.col("arrived_at")))
     arrived.write.partitionBy("arrival_day").parquet(landing)
     landed = spark.read.schema(FRAME_SCHEMA_WITH_ARRIVAL).parquet(landing)
     batches = landed.groupBy("arrival_day").agg(F.collect_set(utc_date(F.col("ts"))).alias("days")).orderBy("arrival_day")

@@ -121,3 +121,17 @@ def test_frame_merge_rerun_adds_nothing(spark, sf_dir):
     n = spark.read.parquet(table).count()
     cu.merge_frame_batch(spark, table, batch)
     assert spark.read.parquet(table).count() == n == batch.dropDuplicates(["conn_id", "seq"]).count()
+
+
+def test_frame_merge_leaves_a_present_key_as_it_is(spark):
+    """Made-up frames: the second batch brings a late frame, and an old key with a later time."""
+    table = os.path.join(_fresh("merge-key"), "t")
+    columns = "1L conn_id, {}L seq, timestamp'{}' ts, 'up' direction, 5 n_bytes, 'c' cluster_id, timestamp'2026-03-05 00:00:00' arrived_at"
+    first, late, again = (
+        spark.range(1).selectExpr(*columns.format(seq, ts).split(", "))
+        for seq, ts in ((1, "2026-03-02 10:00:00"), (2, "2026-03-02 11:00:00"), (1, "2026-03-03 10:00:00"))
+    )
+    cu.merge_frame_batch(spark, table, first)
+    cu.merge_frame_batch(spark, table, late.union(again))
+    rows = spark.read.parquet(table).collect()
+    assert sorted((row.seq, str(row.day)) for row in rows) == [(1, "2026-03-02"), (2, "2026-03-02")]
