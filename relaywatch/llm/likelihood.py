@@ -1,11 +1,11 @@
 """Log-likelihood of texts under a small causal self-attention model.
 
-A text is its words, A-Z taken as a-z, then an end.  Each word is written in
-subword ids of a public vocabulary.  The model reads overlapping windows of
-ids with masked attention and predicts each next id in two steps, its class
-and its place in the class; only the rarest ids share a place, by their
-frequency.  Every id is scored once, in the first window that reaches it, and
-a text's score is the sum over its ids.
+A text is its words, A-Z taken as a-z, then an end.  The most frequent words
+have an id each; the others share the id of their ending, and are told apart
+within it by their frequency.  The model reads overlapping windows of ids with
+masked attention and predicts each next id in two steps, its class and its
+place in the class.  Every word is scored once, in the first window that
+reaches it, and a text's score is the sum over its words.
 
 Counts and attention weights are learned from all training texts.  Partitions
 train on their texts in numpy, and the mean of their weights is where all go on.
@@ -20,17 +20,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaywatch.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, read_ranks
 from relaywatch.session import shared_dir
 
 #: Rounds of training, each on its share of the texts.
@@ -44,8 +41,12 @@ WIDTH = 16
 #: The most frequent ids have a class each.  The others are dealt to shared classes, whose members
 #: are told apart by a second choice; only the rarest ids of a class are one member together.
 OWN_CLASSES, SHARED_CLASSES, MEMBERS = 80, 16, 64
+#: Endings that words without an own id are told by, and words that have one: as many ids in all as the model tells apart.
+ENDINGS = 16
+OWN_IDS = OWN_CLASSES + SHARED_CLASSES * MEMBERS - ENDINGS
 _END = b" "  # no word holds a blank
 _NEVER = -1e4  # logit of a member that no id has, and of a look ahead
+_AHEAD = np.triu(np.full((WINDOW, WINDOW), _NEVER, np.float32), 1)
 _BATCH_WINDOWS = 128
 #: Ids whose windows are mixed in training, but for a longer text.
 _PORTION_IDS = 500_000
@@ -59,45 +60,33 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), _END]
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, int]:
-    tokens = ByteBPE(ranks).ranks
-    return tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={}), max(tokens.values()) + 1
+class WordIds(dict):
+    """Ids by word: ``frequent`` words have their own, others that of their last byte."""
 
+    def __init__(self, frequent: list[bytes]):
+        super().__init__(zip(frequent, range(OWN_IDS)))
 
-class _WordIds(dict):
-    """Packed subword ids by word; the end has an id of its own."""
-
-    def __init__(self, ranks: bytes):
-        super().__init__()
-        self.encoding, self.end = _vocabulary(ranks)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = [self.end] if word == _END else self.encoding.encode_ordinary(" " + word.decode())
-        if len(self) >= 2 * _HELD_WORDS:
-            self.clear()
-        packed = self[word] = np.array(ids, np.uint16).tobytes()
-        return packed
+    def __missing__(self, word: bytes) -> int:
+        return OWN_IDS + word[-1] % ENDINGS
 
     def ids(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint16)
-
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
-@lru_cache(maxsize=1)
-def _word_ids(ranks: bytes) -> _WordIds:
-    """One for all tasks of a process."""
-    return _WordIds(ranks)
 
+def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """Exponentials of ``logits`` less a number for each row; returns them, their sums and that number.
 
-def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put the exponentials of ``logits``, less the highest of each row, in their place; returns the sum and highest of each row.
-
-    However large or small logits grow, no sum is zero or infinite.
+    The number is zero unless a sum would come out too small or too large: however strong logits grow, none is zero or infinite.
     """
-    highest = logits.max(axis=-1, keepdims=True)
-    logits -= highest
-    np.exp(logits, out=logits)
-    return (logits @ np.ones(logits.shape[-1], logits.dtype))[..., None], highest
+    ones, highest = np.ones(logits.shape[-1], logits.dtype), 0.0
+    with np.errstate(over="ignore"):
+        found = np.exp(logits)
+        total = found @ ones
+    if total.size and not 1e-20 < total.min() <= total.max() < 1e30:
+        highest = logits.max(axis=-1, keepdims=True)
+        found = np.exp(logits - highest)
+        total = found @ ones
+    return found, total[..., None], highest
 
 
 @dataclass
@@ -134,69 +123,88 @@ class AttentionModel:
         query, key, value = ((x @ w[name]).reshape(shape) for name in ("query", "key", "value"))
         looks = query @ key.transpose(0, 2, 1)
         looks *= WIDTH**-0.5
-        looks += np.triu(np.full((WINDOW, WINDOW), _NEVER, looks.dtype), 1)
-        looks /= exponentials(looks)[0]
+        looks += _AHEAD
+        looks, total, _ = exponentials(looks)
+        looks /= total
         hidden = looks @ value
         hidden += x.reshape(shape)
         return hidden, looks, query, key, value, x
 
     def choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """The choice of a class for all rows, then that of a member for the rows of each shared class.
+        """The choice of a class for all rows, then that of a member for the rows of shared classes.
 
-        Each has its rows, their ``hidden``, its columns of the output weights,
-        the column chosen, the natural logarithm of its probability, and the
-        probabilities of all columns times a total.
+        Each has its rows and their places among ``held``, which is their
+        ``hidden``; its output weights and the places chosen; the natural
+        logarithm of their probabilities; and the probabilities of all that
+        could be chosen times a total.  Rows of a shared class lie together
+        in ``held``, filled up with zeros to the length of the longest class.
         """
-        shared = np.maximum(targets - OWN_CLASSES, -1) // MEMBERS
-        order = np.argsort(shared.astype(np.int8), kind="stable")
-        edges = np.searchsorted(shared[order], np.arange(SHARED_CLASSES + 1))
-        n = OWN_CLASSES + SHARED_CLASSES
-        parts = [(slice(None), slice(0, n), np.where(shared < 0, targets, OWN_CLASSES + shared))]
-        for k, (start, end) in enumerate(zip(edges, edges[1:])):
-            rows = order[start:end]
-            parts.append((rows, slice(n + k * MEMBERS, n + (k + 1) * MEMBERS), targets[rows] - OWN_CLASSES - k * MEMBERS))
-        for rows, columns, chosen in parts:
-            if len(chosen):
-                held = hidden[rows]
-                chances = held @ self.weights["out"][:, columns]
-                chances += self.weights["bias"][columns]
-                logs = chances[np.arange(len(chosen)), chosen]
-                total, highest = (column[:, 0] for column in exponentials(chances))
-                yield rows, held, columns, chosen, logs - highest - np.log(total), chances, total
+        out, bias, n = self.weights["out"], self.weights["bias"], OWN_CLASSES + SHARED_CLASSES
+        shared, member = np.divmod(targets - OWN_CLASSES, MEMBERS)
+        classes = np.where(shared < 0, targets, OWN_CLASSES + shared)
+        yield slice(None), slice(None), hidden, out[:, :n], *self._chosen(hidden, out[:, :n], bias[:n], slice(None), (np.arange(len(targets)), classes))
+        rows = np.flatnonzero(shared >= 0)
+        if len(rows):
+            rows = rows[np.argsort(shared[rows].astype(np.uint8), kind="stable")]
+            own = shared[rows]
+            sizes = np.bincount(own, minlength=SHARED_CLASSES)
+            places = own, np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[own]
+            held = np.zeros((SHARED_CLASSES, sizes.max(), WIDTH), hidden.dtype)
+            held[places] = hidden[rows]
+            members = out[:, n:].reshape(WIDTH, SHARED_CLASSES, MEMBERS).transpose(1, 0, 2)
+            yield rows, places, held, members, *self._chosen(held, members, bias[n:].reshape(SHARED_CLASSES, 1, MEMBERS), places, (*places, member[rows]))
+
+    @staticmethod
+    def _chosen(held: np.ndarray, out: np.ndarray, bias: np.ndarray, places: slice | tuple, chosen: tuple) -> tuple:
+        logits = held @ out
+        logits += bias
+        chances, total, highest = exponentials(logits)
+        logs = logits[chosen] - (np.log(total) + highest)[..., 0][places]
+        return chosen, logs, chances, total
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-probability of ``targets`` where ``counted``."""
         w, (hidden, looks, query, key, value, x) = self.weights, self.read(inputs)
         found = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"])}
-        asked = hidden[counted]
+        at = np.flatnonzero(counted)
+        asked = hidden.reshape(-1, WIDTH).take(at, axis=0)
         to_asked = np.zeros_like(asked)
-        for rows, held, columns, chosen, _, error, total in self.choices(asked, targets[counted]):
-            error /= total[:, None]
-            error[np.arange(len(error)), chosen] -= 1
-            error /= len(asked)
-            found["out"][:, columns] = held.T @ error
-            found["bias"][columns] = error.sum(axis=0)
-            to_asked[rows] += error @ w["out"][:, columns].T
+        outs, biases = [], []
+        for rows, places, held, out, chosen, _, error, total in self.choices(asked, targets[counted]):
+            share = np.zeros_like(total)
+            share[places] = 1 / len(asked)
+            error *= share / total
+            error[chosen] -= 1 / len(asked)
+            outs.append(np.moveaxis(held.swapaxes(-1, -2) @ error, -2, 0).reshape(WIDTH, -1))
+            biases.append((np.ones(error.shape[-2], error.dtype) @ error).ravel())
+            to_asked[rows] += (error @ out.swapaxes(-1, -2))[places]
+        for name, parts in (("out", outs), ("bias", biases)):
+            learned = np.concatenate(parts, axis=-1)
+            found[name][..., : learned.shape[-1]] = learned
         to_hidden = np.zeros_like(hidden)
-        to_hidden[counted] = to_asked
+        to_hidden.reshape(-1, WIDTH)[at] = to_asked
         to_looks = to_hidden @ value.transpose(0, 2, 1)
-        to_looks -= (to_looks * looks).sum(axis=2, keepdims=True)
+        to_looks -= ((to_looks * looks) @ np.ones(WINDOW, looks.dtype))[..., None]
         to_looks *= looks
         to_looks *= WIDTH**-0.5
         to = {"query": to_looks @ key, "key": to_looks.transpose(0, 2, 1) @ query, "value": looks.transpose(0, 2, 1) @ to_hidden}
         to = {name: slope.reshape(-1, WIDTH) for name, slope in to.items()}
-        to_x = to_hidden.reshape(-1, WIDTH) + sum(slope @ w[name].T for name, slope in to.items())
-        found |= {name: x.T @ slope for name, slope in to.items()}
-        found |= {"ids": np.zeros_like(w["ids"]), "places": to_x.reshape(hidden.shape).sum(axis=0)}
-        order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
-        ids, starts = np.unique(inputs.ravel()[order], return_index=True)
-        found["ids"][ids] = np.add.reduceat(to_x[order], starts, axis=0)
+        to_x = to_hidden.reshape(-1, WIDTH)  # in place: no longer needed as it is
+        for name, slope in to.items():
+            found[name] = x.T @ slope
+            to_x += slope @ w[name].T
+        cells = (inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+        found["ids"] = np.bincount(cells, to_x.ravel(), w["ids"].size).astype(to_x.dtype).reshape(w["ids"].shape)
+        found["places"] = to_hidden.sum(axis=0)
         return found
 
     def train(self, texts: Iterable[np.ndarray], passes: int = 1, rate: float = 0.02) -> int:
         """Gradient steps with momentum over the windows of ``texts``, mixed within portions; returns the number of ids."""
-        mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        square = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        flat = np.concatenate([value.ravel() for value in self.weights.values()])
+        cuts = np.cumsum([value.size for value in self.weights.values()])[:-1]
+        # The weights are views of one array, which a step changes as a whole.
+        self.weights = {name: part.reshape(value.shape) for (name, value), part in zip(self.weights.items(), np.split(flat, cuts))}
+        mean, square = np.zeros_like(flat), np.zeros_like(flat)
         pick, step, read = np.random.default_rng(0), 0, 0
         for portion in _gathered(texts):
             classes, starts = self.classes[np.concatenate(portion)], window_starts(np.array([len(ids) for ids in portion]))
@@ -204,18 +212,19 @@ class AttentionModel:
             for order in (pick.permutation(len(starts[0])) for _ in range(passes)):
                 for at in np.array_split(order, -(-len(order) // _BATCH_WINDOWS)):
                     step += 1
-                    for name, slope in self.slopes(*cut_windows(classes, *(column[at] for column in starts))).items():
-                        mean[name] += 0.1 * (slope - mean[name])
-                        square[name] += 0.01 * (slope**2 - square[name])
-                        move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-                        self.weights[name] -= np.float32(rate) * move
+                    slopes = self.slopes(*cut_windows(classes, *(column[at] for column in starts)))
+                    slope = np.concatenate([slopes[name].ravel() for name in self.weights])
+                    mean += 0.1 * (slope - mean)
+                    square += 0.01 * (slope**2 - square)
+                    move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+                    flat -= np.float32(rate) * move
         return read
 
     def target_logs(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each class of ``targets`` where ``counted``."""
-        hidden = self.read(inputs)[0][counted]
+        hidden = self.read(inputs)[0].reshape(-1, WIDTH).take(np.flatnonzero(counted), axis=0)
         found = np.zeros(len(hidden), hidden.dtype)
-        for rows, _, _, _, logs, _, _ in self.choices(hidden, targets[counted]):
+        for rows, _, _, _, _, logs, _, _ in self.choices(hidden, targets[counted]):
             found[rows] += logs
         return found
 
@@ -301,29 +310,35 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _id_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
-    """How often each subword id occurs in words that occur ``n`` times."""
-    size = _vocabulary(ranks)[1] + 1
+def frequent_words(counts: DataFrame) -> list[bytes]:
+    """The words that have their own id, from (word, n)."""
+    return [bytes(row.word) for row in counts.orderBy(F.desc("n"), "word").limit(OWN_IDS).collect()]
+
+
+def id_counts(counts: DataFrame, frequent: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each id occurs, and how many different words have it, from (word, n)."""
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, total = _word_ids(ranks), np.zeros(size, np.int64)
+        ids, total, words = WordIds(frequent), np.zeros(OWN_IDS + ENDINGS, np.int64), np.zeros(OWN_IDS + ENDINGS, np.int64)
         for batch in stream:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                np.add.at(total, np.frombuffer(ids[word], np.uint16), n)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+            found = ids.ids(batch.column(0).to_pylist())
+            np.add.at(total, found, batch.column(1).to_numpy())
+            np.add.at(words, found, 1)
+        found = np.flatnonzero(words)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found]), pa.array(words[found])], ["id", "n", "words"])
 
-    total = np.zeros(size)
-    for at, n in counts.select("word", "n").mapInArrow(batches, "id long, n long").groupBy("id").sum("n").collect():
-        total[at] = n  # a row for each id of the vocabulary at most
-    return total
+    total, words = np.zeros(OWN_IDS + ENDINGS), np.zeros(OWN_IDS + ENDINGS)
+    parts = counts.select("word", "n").mapInArrow(batches, "id long, n long, words long")
+    for at, n, different in parts.groupBy("id").agg(F.sum("n"), F.sum("words")).collect():  # a row for each id at most
+        total[at], words[at] = n, different
+    return total, words
 
 
-def _learned(texts: DataFrame, model: AttentionModel, ranks: bytes, passes: int, rate: float) -> DataFrame:
+def _learned(texts: DataFrame, model: AttentionModel, frequent: list[bytes], passes: int, rate: float) -> DataFrame:
     """(part, n, weights): the weights after training on each partition's ``texts`` (text) alone, and its ids."""
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _word_ids(ranks)
+        ids = WordIds(frequent)
         own = AttentionModel(model.classes, model.shares, {name: value.copy() for name, value in model.weights.items()})
         n = own.train((ids.ids(words_of(text.as_py())) for batch in stream for text in batch.column(0)), passes, rate)
         if n:
@@ -354,7 +369,7 @@ def _summed(learned: DataFrame) -> tuple[int, np.ndarray | None]:
 
 
 def train_model(
-    training: DataFrame, counts: np.ndarray, ranks: bytes, passes: int = 1
+    training: DataFrame, counts: np.ndarray, frequent: list[bytes], passes: int = 1
 ) -> tuple[AttentionModel, int]:
     """A model trained on every text of ``training`` (doc_id, text), whose ids occur ``counts`` times, and the ids it read.
 
@@ -364,7 +379,7 @@ def train_model(
     model, read = AttentionModel.start(counts), 0
     for k in range(ROUNDS):
         texts = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k)
-        n, mean = _summed(_learned(texts, model, ranks, passes, 0.02 / (1 + k)).checkpoint())
+        n, mean = _summed(_learned(texts, model, frequent, passes, 0.02 / (1 + k)).checkpoint())
         if n:
             cuts = np.cumsum([value.size for value in model.weights.values()])[:-1]
             parts = zip(model.weights.items(), np.split(mean.astype(np.float32), cuts))
@@ -373,7 +388,7 @@ def train_model(
     return model, read
 
 
-def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None, passes: int = 1) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, passes: int = 1) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text), learning from ``training`` (doc_id, text).
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training),
@@ -382,15 +397,19 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
     small corpus gains from more.  A null text is empty: its only token is the end.
     """
     shared_dir(docs.sparkSession)
-    lines = read_ranks(ranks)
     counts = word_counts(training).checkpoint()
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     total, scale = total or 0, np.log10((total or 0) + SMOOTHING * (distinct + 1))
-    frequent = {bytes(word): n for word, n in counts.where(F.col("n") * FREQUENT >= total).collect()} if total else {}
-    model, _ = train_model(training, _id_counts(counts, lines), lines, passes)
+    known_counts = {bytes(word): n for word, n in counts.where(F.col("n") * FREQUENT >= total).collect()} if total else {}
+    frequent = frequent_words(counts)
+    of_id, different = id_counts(counts, frequent)
+    model, _ = train_model(training, of_id, frequent, passes)
+    # All words of an id, and one unseen word for each ending, share its probability by frequency.
+    different[OWN_IDS:] += 1
+    id_scale = scale - np.log10(np.maximum(of_id + SMOOTHING * different, SMOOTHING))
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _word_ids(lines)
+        ids = WordIds(frequent)
         for batch in stream:
             for rows in _portions(batch.column(1)):
                 part = batch.slice(rows.start, rows.stop - rows.start)
@@ -399,10 +418,10 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
                 starts, numbers = np.cumsum(sizes) - sizes, _Codes()
                 codes = np.fromiter((numbers[word] for text in texts for word in text), np.int64, sizes.sum())
                 words = list(numbers)
-                packed = [ids.ids(text) for text in texts]
-                lengths = np.array([len(text) for text in packed])
-                score = np.add.reduceat(model.id_logs(np.concatenate(packed), lengths), np.cumsum(lengths) - lengths) / np.log(10)
-                n = np.fromiter((frequent.get(word, 0) for word in words), float, len(words))
+                read = ids.ids(words)[codes]
+                # To this comes the word-frequency score, which holds each word's share of its id.
+                score = np.add.reduceat(model.id_logs(read, sizes) / np.log(10) + id_scale[read], starts)
+                n = np.fromiter((known_counts.get(word, 0) for word in words), float, len(words))
                 base, known = (np.log10(n + SMOOTHING) - scale)[codes], (n > 0)[codes]
                 others = pa.array(words, pa.binary()).take(pa.array(codes[~known]))
                 ends = np.append(0, np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64)))
@@ -418,13 +437,14 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
     log = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - float(scale)
     others = scored.select("row", F.explode("others").alias("word")).join(rare, "word", "left").select("row", "n", log.alias("log"))
     others = others.groupBy("row").agg(F.count("n").alias("more_known"), F.sum("log").alias("more_base"))
+    base = F.col("base") + F.coalesce("more_base", F.lit(0.0))
     return scored.join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (F.col("score") + base).alias("score"),
     )
 
 

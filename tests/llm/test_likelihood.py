@@ -74,12 +74,21 @@ def test_score_is_of_attention(spark):
 
 def test_trains_on_all_texts(spark):
     docs = spark.range(4000).selectExpr("if(id % 3 = 0, null, id) doc_id", "if(id % 3 = 0, 'one copy', concat('text ', id)) text").repartition(5)
-    ranks = likelihood.read_ranks(None)
-    counts = likelihood._id_counts(likelihood.word_counts(docs), ranks)
-    _, read = likelihood.train_model(docs, counts, ranks)
+    words = likelihood.word_counts(docs)
+    frequent = likelihood.frequent_words(words)
+    counts, _ = likelihood.id_counts(words, frequent)
+    _, read = likelihood.train_model(docs, counts, frequent)
     assert read == counts.sum()
 
 
+def test_reads_each_word_once(spark):
+    """A word is one step of the model however long or rare it is, so its work grows with the words."""
+    docs = spark.createDataFrame([(n, f"the incomprehensibilities{n} of {'x' * n}y") for n in range(50)], "doc_id long, text string")
+    words = likelihood.word_counts(docs)
+    frequent = likelihood.frequent_words(words)
+    assert likelihood.train_model(docs, likelihood.id_counts(words, frequent)[0], frequent)[1] == 50 * 5
+
+
 def test_documents(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT", 500)  # so that many words take the way of rare ones
     rows = likelihood.document_likelihoods(spark, sf_dir, passes=12).collect()  # few texts, read often
